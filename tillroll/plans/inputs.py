@@ -28,6 +28,16 @@ class ShopTables:
         """Customer landing lines, null tokens applied."""
         return read_customer_records(self.spark, self.folder)
 
+    @cached_property
+    def raw_orders(self) -> DataFrame:
+        """Order landing lines as stored (no null tokens applied)."""
+        return read_order_records(self.spark, self.folder, tokens=False)
+
+    @cached_property
+    def raw_customers(self) -> DataFrame:
+        """Customer landing lines as stored (no null tokens applied)."""
+        return read_customer_records(self.spark, self.folder, tokens=False)
+
     @cached_property
     def catalog(self) -> DataFrame:
         return read_product_catalog(self.spark, self.folder)
