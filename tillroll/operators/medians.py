@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.operators.ranking import rows_below_histogram
+
 
 def value_histogram(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
     """Rows per (group, non-null value): columns ``*by, value, _n``."""
@@ -29,22 +31,33 @@ def median_from_histogram(
 ) -> DataFrame:
     """Interpolated median per group from a histogram with a ``_n`` count column.
 
-    Output columns: ``*by, out, known`` where ``known`` is the number of values.
+    Output columns: ``*by, out, known`` where ``known`` is the number of values.  Per
+    group, a running count over the group's sorted distinct values; without groups, the
+    range-partitioned prefix count of ``tillroll.operators.ranking``.
     """
-    ordered = Window.partitionBy(*by).orderBy(value)
-    running = hist.select(
-        *by,
-        value,
-        "_n",
-        F.sum("_n").over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_cum"),
-        F.sum("_n").over(ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_total"),
-    )
+    if by:
+        ordered = Window.partitionBy(*by).orderBy(value)
+        running = hist.select(
+            *by,
+            value,
+            "_n",
+            (F.sum("_n").over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("_n")).alias(
+                "_start"
+            ),
+            F.sum("_n").over(ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_total"),
+        )
+    else:
+        total = hist.agg(F.sum("_n")).scalar()
+        running = rows_below_histogram(hist, value).select(
+            value, "_n", F.col("_below").alias("_start"), total.alias("_total")
+        )
     lo = F.floor((F.col("_total") - 1) / 2)
     hi = F.floor(F.col("_total") / 2)
-    start = F.col("_cum") - F.col("_n")
+    start = F.col("_start")
+    end = start + F.col("_n")
 
     def holds(pos):
-        return (start <= pos) & (F.col("_cum") > pos)
+        return (start <= pos) & (end > pos)
 
     middle = running.where(holds(lo) | holds(hi))
     agg = middle.groupBy(*by).agg(
@@ -52,7 +65,7 @@ def median_from_histogram(
         F.max(F.when(holds(hi), F.col(value))).alias("_hi"),
         F.max("_total").alias("known"),
     )
-    return agg.select(*by, ((F.col("_lo") + F.col("_hi")) / 2).alias(out), "known")
+    return agg.select(*by, ((F.col("_lo") + F.col("_hi")) / 2).alias(out), F.col("known").cast("long").alias("known"))
 
 
 def exact_median(df: DataFrame, value: str, by: Sequence[str] = (), out: str = "median") -> DataFrame:
