@@ -10,7 +10,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import joins, quality, reports
+from tillroll.operators import joins, quality, reports, state
 from tillroll.operators.cleaning import clean_customers, clean_orders, parse_signup_dates
 from tillroll.sources.export import CSV_OPTIONS, JSON_OPTIONS, csv_ready, json_records, read_csv_report
 from tillroll.sources.tables import TableStore
@@ -124,3 +124,50 @@ def export_reports_json(spark: SparkSession, report_frames: dict[str, DataFrame]
         recs = json_records(back, REPORT_ORDER[n]).select(F.lit(n).alias("report"), "position", "record")
         out = recs if out is None else out.unionByName(recs)
     return out
+
+
+# ---------------------------------------------------------------------------------------
+# State tables kept in a store
+# ---------------------------------------------------------------------------------------
+
+
+def merge_order_state(spark: SparkSession, lines: DataFrame, store_root: str) -> DataFrame:
+    """Merge order lines into the current-orders table of ``store_root``; lines merged
+    before change nothing.  Returns the table after the merge."""
+    store = TableStore(spark, store_root)
+    current = store.read("current") if store.current() else None
+    merged_lines = store.read_all("merged_lines")
+    new_current, delta = state.merge_current_orders(current, merged_lines, lines)
+    store.commit({"current": new_current, "merged_lines": delta})
+    return store.read("current").select(*state.CURRENT_ORDER_COLUMNS)
+
+
+def update_customer_history(spark: SparkSession, lines: DataFrame, store_root: str) -> DataFrame:
+    """Merge customer lines not merged before into the history table of ``store_root``,
+    closing replaced versions.  Returns the history after the merge."""
+    store = TableStore(spark, store_root)
+    keys = lines.select(*state.LINE_KEY)
+    if store.current() is None:
+        history = state.customer_history(lines)
+        delta = keys.distinct()
+    else:
+        fresh = lines.join(store.read_all("merged_lines"), list(state.LINE_KEY), "left_anti")
+        history = state.merge_customer_history(store.read("history"), fresh)
+        delta = fresh.select(*state.LINE_KEY).distinct()
+    store.commit({"history": history.select(*state.HISTORY_COLUMNS), "merged_lines": delta})
+    return store.read("history")
+
+
+def incremental_clean_orders(spark: SparkSession, lines: DataFrame, store_root: str) -> DataFrame:
+    """Clean only landing files not processed by an earlier committed run, then return the
+    clean orders of every processed line, amounts filled from medians over all of them.
+
+    Each run commits the parsed rows, amount histogram and file names of its new files as
+    one version; the filled table is derived on read, so a new line can move earlier
+    fills without rewriting earlier rows.  A stopped run commits nothing.
+    """
+    store = TableStore(spark, store_root)
+    batch = state.new_files(lines, store.read_all("files"))
+    rows, hist, files = state.clean_batch(batch)
+    store.commit({"rows": rows, "hist": hist, "files": files})
+    return state.fill_from_histograms(store.read_all("rows"), store.read_all("hist"))

@@ -38,11 +38,19 @@ class TableStore:
         self.root = root.rstrip("/")
 
     def commit(
-        self, tables: Mapping[str, DataFrame], fmt: str = "parquet", options: Mapping[str, str] | None = None
+        self,
+        tables: Mapping[str, DataFrame],
+        fmt: str = "parquet",
+        options: Mapping[str, str] | None = None,
+        tag: str | None = None,
     ) -> str:
         """Write every table into a new version, then mark it committed; returns the
-        version folder.  Tables are written one after another, in the given order."""
-        version = f"{VERSION_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        version folder.  Tables are written one after another, in the given order.
+
+        A ``tag`` names the version (for example a stream's batch id) so a repeated
+        commit of the same work can be recognised with ``has_tag``.
+        """
+        version = f"{VERSION_PREFIX}{time.time_ns():020d}-{tag or uuid.uuid4().hex[:8]}"
         folder = _join(self.root, version)
         for name, df in tables.items():
             df.write.format(fmt).options(**(options or {})).mode("errorifexists").save(_join(folder, name))
@@ -50,20 +58,39 @@ class TableStore:
         fs.create(marker, False).close()
         return folder
 
-    def current(self) -> str | None:
-        """Folder of the newest committed version, or None."""
+    def committed(self) -> list[str]:
+        """Folders of all committed versions, oldest first."""
         fs, root = _fs(self.spark, self.root)
         if not fs.exists(root):
-            return None
+            return []
         jvm = self.spark.sparkContext._jvm
-        names = sorted(
-            (s.getPath().getName() for s in fs.listStatus(root) if s.isDirectory()),
-            reverse=True,
-        )
-        for name in names:
-            if name.startswith(VERSION_PREFIX) and fs.exists(jvm.org.apache.hadoop.fs.Path(_join(self.root, name, MARKER))):
-                return _join(self.root, name)
-        return None
+        names = sorted(s.getPath().getName() for s in fs.listStatus(root) if s.isDirectory())
+        return [
+            _join(self.root, n)
+            for n in names
+            if n.startswith(VERSION_PREFIX) and fs.exists(jvm.org.apache.hadoop.fs.Path(_join(self.root, n, MARKER)))
+        ]
+
+    def current(self) -> str | None:
+        """Folder of the newest committed version, or None."""
+        versions = self.committed()
+        return versions[-1] if versions else None
+
+    def has_tag(self, tag: str) -> bool:
+        return any(v.endswith(f"-{tag}") for v in self.committed())
+
+    def read_all(self, name: str, schema=None) -> DataFrame | None:
+        """The union of table ``name`` over every committed version that has it (a log of
+        appended batches), or None when there is none."""
+        fs, _ = _fs(self.spark, self.root)
+        jvm = self.spark.sparkContext._jvm
+        paths = [
+            _join(v, name) for v in self.committed() if fs.exists(jvm.org.apache.hadoop.fs.Path(_join(v, name)))
+        ]
+        if not paths:
+            return None
+        reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
+        return reader.parquet(*paths)
 
     def path(self, name: str) -> str:
         current = self.current()
