@@ -32,11 +32,15 @@ NULL_TOKENS: tuple[str, ...] = (
     "-1.#QNAN",
 )
 
-# Outer white space as Python's str.strip() sees it: Unicode white space (tabs, newlines,
-# no-break spaces, ...) plus the ASCII separators 0x1C-0x1F.
-_WS = r"[\s\x1c-\x1f]"
-_OUTER_WS = rf"(?U)\A{_WS}+|{_WS}+\z"
-_BLANK = rf"(?U)\A{_WS}*\z"
+# White space as Python's str.strip() sees it: ASCII tab to carriage return, the separators
+# 0x1C-0x1F, space, next line, no-break space, ogham space, the spaces U+2000-U+200A,
+# line and paragraph separators, narrow no-break space, medium mathematical space and
+# ideographic space.
+WHITESPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # Columns written by the loader rather than by the shop system; never tokenised.
 LOAD_COLUMNS = ("source_file", "line_number", "loaded_at")
@@ -85,12 +89,12 @@ def apply_null_tokens(
 
 def strip_text(c: Column | str) -> Column:
     """Remove outer white space (Unicode spaces, tabs, newlines); inner text and case kept."""
-    return F.regexp_replace(_col(c), F.lit(_OUTER_WS), F.lit(""))
+    return F.btrim(_col(c), F.lit(WHITESPACE))
 
 
 def is_blank(c: Column | str) -> Column:
     """True for non-null text made only of white space (including the empty string)."""
-    return _col(c).rlike(_BLANK)
+    return strip_text(c) == F.lit("")
 
 
 def default_region(c: Column | str, default: str = "Unknown") -> Column:

@@ -27,6 +27,7 @@ from tillroll.functions.numbers import parse_amount
 from tillroll.functions.status import DEFAULT_STATUS, STATUS_SPELLINGS, normalize_status
 from tillroll.functions.text import default_region, email_is_valid, normalize_email, strip_text
 from tillroll.operators.medians import median_from_histogram, value_histogram
+from tillroll.session import materialize
 
 # Load order of landing lines: when they were loaded, then file, then line.
 LOAD_ORDER = ("loaded_at", "source_file", "line_number")
@@ -91,10 +92,15 @@ def amount_fills(parsed: DataFrame, value: str = "amount", product: str = "produ
     known_amounts)`` and a one-row frame ``(median_amount, known_amounts)``.  Both come from
     one histogram of (product, amount), so the order rows are aggregated once.
     """
-    hist = value_histogram(parsed, value, [product])
-    per_product = median_from_histogram(
-        hist.where(F.col(product).isNotNull()), value, [product], "median_amount"
-    ).withColumnRenamed("known", "known_amounts")
+    # The histogram (one row per product and amount) is written to the checkpoint folder
+    # once: the per-product and global medians both read it, so the order rows are
+    # scanned twice in all (here, and when the fills are joined back).
+    hist = materialize(value_histogram(parsed, value, [product]))
+    per_product = (
+        median_from_histogram(hist, value, [product], "median_amount")
+        .where(F.col(product).isNotNull())
+        .withColumnRenamed("known", "known_amounts")
+    )
     overall = hist.groupBy(value).agg(F.sum("_n").alias("_n"))
     global_med = median_from_histogram(overall, value, (), "median_amount").withColumnRenamed(
         "known", "known_amounts"
@@ -172,11 +178,14 @@ def parse_signup_dates(
     Values that do not fit the inferred layout become null.  If the first value fits no
     layout, each value takes its own first fitting layout.
     """
-    layout = inferred_signup_layout(df, date_col, layouts)
+    # The layout is a scalar subquery; as its own column it is computed once, not once
+    # per layout branch.
+    with_layout = df.withColumn("_layout", inferred_signup_layout(df, date_col, layouts))
+    layout = F.col("_layout")
     parsed = F.when(layout.isNull(), parse_date_first_fit(date_col, layouts)).otherwise(
         parse_date_with_layout(date_col, layout, layouts)
     )
-    return df.withColumn(out or date_col, parsed)
+    return with_layout.withColumn(out or date_col, parsed).drop("_layout")
 
 
 def latest_per_key(
@@ -220,5 +229,9 @@ def clean_customers(customers: DataFrame, require_dot: bool = False) -> DataFram
         if "signup_date" in out.columns:
             order.append(F.col("signup_date").desc_nulls_first())
         order += [F.col(c).desc() for c in LOAD_ORDER if c in out.columns]
-        out = latest_per_key(out, "customer_id", order)
+        if not any(c in out.columns for c in LOAD_ORDER):
+            # No load columns: scan order (taken before any shuffle) stands for file order.
+            out = out.withColumn("_scan_seq", F.monotonically_increasing_id())
+            order.append(F.col("_scan_seq").desc())
+        out = latest_per_key(out, "customer_id", order).drop("_scan_seq")
     return _ordered(out, CLEAN_CUSTOMER_COLUMNS)

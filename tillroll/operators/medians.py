@@ -47,9 +47,8 @@ def median_from_histogram(
             F.sum("_n").over(ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_total"),
         )
     else:
-        total = hist.agg(F.sum("_n")).scalar()
         running = rows_below_histogram(hist, value).select(
-            value, "_n", F.col("_below").alias("_start"), total.alias("_total")
+            value, "_n", F.col("_below").alias("_start"), F.col("_all").alias("_total")
         )
     lo = F.floor((F.col("_total") - 1) / 2)
     hi = F.floor(F.col("_total") / 2)

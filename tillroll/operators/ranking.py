@@ -17,7 +17,8 @@ from tillroll.session import materialize
 
 def rows_below_histogram(hist: DataFrame, value: str, count_col: str = "_n", descending: bool = False) -> DataFrame:
     """For a histogram ``(value, count_col)`` with unique values, add ``_below``: the sum
-    of ``count_col`` over strictly smaller (or, if ``descending``, strictly larger) values."""
+    of ``count_col`` over strictly smaller (or, if ``descending``, strictly larger) values,
+    and ``_all``: the sum over all values."""
     spark = hist.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     order = F.col(value).desc() if descending else F.col(value).asc()
@@ -28,8 +29,14 @@ def rows_below_histogram(hist: DataFrame, value: str, count_col: str = "_n", des
     local = Window.partitionBy("_pid").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     with_local = ranged.withColumn("_local", F.coalesce(F.sum(count_col).over(local), F.lit(0)))
     totals = ranged.groupBy("_pid").agg(F.sum(count_col).alias("_part"))
+    # One row per partition: a bounded broadcast.
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("_pid", F.coalesce(F.sum("_part").over(before), F.lit(0)).alias("_offset"))
+    everything = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    offsets = totals.select(
+        "_pid",
+        F.coalesce(F.sum("_part").over(before), F.lit(0)).alias("_offset"),
+        F.sum("_part").over(everything).cast("long").alias("_all"),
+    )
     return (
         with_local.join(F.broadcast(offsets), "_pid")
         .withColumn("_below", (F.col("_offset") + F.col("_local")).cast("long"))

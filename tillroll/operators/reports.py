@@ -76,7 +76,7 @@ def top_customers(enriched: DataFrame, k: int = 10, days: int = CHURN_DAYS) -> D
         .agg(_sum0("amount").alias("total_spend"), F.max("order_date").alias("_last"))
     )
     top = spend.orderBy(F.col("total_spend").desc(), F.col("customer_id").asc()).limit(k)
-    anchor = completed.agg(F.max("order_date")).scalar()
+    top = top.withColumn("_anchor", completed.agg(F.max("order_date")).scalar())
     rank = F.row_number().over(Window.orderBy(F.col("total_spend").desc(), F.col("customer_id").asc()))
     return top.select(
         rank.cast("long").alias("rank"),
@@ -84,7 +84,7 @@ def top_customers(enriched: DataFrame, k: int = 10, days: int = CHURN_DAYS) -> D
         "name",
         "region",
         "total_spend",
-        is_churned(F.col("_last"), anchor, days).alias("churned"),
+        is_churned(F.col("_last"), F.col("_anchor"), days).alias("churned"),
     ).orderBy("rank")
 
 
@@ -156,25 +156,23 @@ def customer_churn_flags(orders: DataFrame, customers: DataFrame, days: int = CH
     re-keys rows and catalog copies do not move a maximum, so both give the same dates.
     """
     last = last_completed_dates(orders)
-    anchor = anchor_date(orders)
     ids = customers.where(F.col("customer_id").isNotNull()).select("customer_id")
-    return ids.join(last, "customer_id", "left").select(
+    joined = ids.join(last, "customer_id", "left").withColumn("_anchor", anchor_date(orders))
+    return joined.select(
         "customer_id",
         "last_completed_date",
-        is_churned(F.col("last_completed_date"), anchor, days).alias("churned"),
+        is_churned(F.col("last_completed_date"), F.col("_anchor"), days).alias("churned"),
     )
 
 
 def active_customers(orders: DataFrame, days: int = CHURN_DAYS) -> DataFrame:
     """Distinct non-null customer ids with a completed order in [anchor - days, anchor]."""
-    anchor = anchor_date(orders)
+    anchor = F.col("_anchor")
     return (
         completed_orders(orders)
-        .where(
-            F.col("customer_id").isNotNull()
-            & (F.col("order_date") >= F.date_sub(anchor, days))
-            & (F.col("order_date") <= anchor)
-        )
+        .where(F.col("customer_id").isNotNull())
+        .withColumn("_anchor", anchor_date(orders))
+        .where((F.col("order_date") >= F.date_sub(anchor, days)) & (F.col("order_date") <= anchor))
         .select("customer_id")
         .distinct()
     )
