@@ -58,6 +58,17 @@ def enrich_orders(clean_orders: DataFrame, clean_customers: DataFrame, catalog:
     )
 
 
+def orders_with_catalog(clean_orders: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Enriched orders without the customer details.
+
+    The customer lookup matches at most one customer per order and drops no order, so for
+    measures that use no customer column this gives the same rows as ``enrich_orders``
+    with one join fewer.
+    """
+    orders = reread(clean_orders).select(*ENRICHED_ORDER_COLUMNS)
+    return join_catalog(orders, catalog).select(*ENRICHED_ORDER_COLUMNS, *CATALOG_DETAILS)
+
+
 def join_audit(clean_orders: DataFrame, clean_customers: DataFrame, catalog: DataFrame) -> DataFrame:
     """One row: orders whose customer lookup left ``name`` null, and enriched rows without
     a catalog product.  The catalog is first reduced to one row per name, so one pass

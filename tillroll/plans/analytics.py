@@ -12,7 +12,7 @@ _BUYERS = "SELECT * FROM clean_orders WHERE status = 'completed' AND customer_id
 
 
 def monthly_revenue_by_category(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.monthly_revenue_by_category(ShopTables(spark, folder).enriched)
+    return analytics.monthly_revenue_by_category(ShopTables(spark, folder).with_catalog)
 
 
 MONTHLY_REVENUE_BY_CATEGORY_SQL = q.with_ctes(
@@ -47,7 +47,7 @@ FROM clean_orders WHERE order_year_month IS NOT NULL GROUP BY 1, 2""",
 
 
 def refund_rate_by_category(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.refund_rate_by_category(ShopTables(spark, folder).enriched)
+    return analytics.refund_rate_by_category(ShopTables(spark, folder).with_catalog)
 
 
 REFUND_RATE_BY_CATEGORY_SQL = q.with_ctes(
@@ -112,7 +112,7 @@ FROM t GROUP BY 1""",
 
 
 def month_over_month_growth(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.month_over_month_growth(reports.monthly_revenue(ShopTables(spark, folder).enriched))
+    return analytics.month_over_month_growth(reports.monthly_revenue(ShopTables(spark, folder).with_catalog))
 
 
 MONTH_OVER_MONTH_GROWTH_SQL = q.with_ctes(
@@ -161,7 +161,7 @@ FROM c""",
 
 
 def top_products_per_category(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.top_products_per_category(ShopTables(spark, folder).enriched)
+    return analytics.top_products_per_category(ShopTables(spark, folder).with_catalog)
 
 
 TOP_PRODUCTS_PER_CATEGORY_SQL = q.with_ctes(

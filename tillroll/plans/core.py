@@ -107,7 +107,7 @@ SELECT * FROM m WHERE no_customer OR no_product""",
 
 
 def monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.monthly_revenue(ShopTables(spark, folder).enriched)
+    return reports.monthly_revenue(ShopTables(spark, folder).with_catalog)
 
 
 MONTHLY_REVENUE_SQL = q.with_ctes(
@@ -136,7 +136,7 @@ FROM top WHERE rank <= 10 ORDER BY rank""",
 
 
 def category_performance(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.category_performance(ShopTables(spark, folder).enriched)
+    return reports.category_performance(ShopTables(spark, folder).with_catalog)
 
 
 CATEGORY_PERFORMANCE_SQL = q.with_ctes(

@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators.cleaning import clean_customers, clean_orders, parsed_orders
-from tillroll.operators.joins import enrich_orders, reread
+from tillroll.operators.joins import enrich_orders, orders_with_catalog, reread
 from tillroll.sources.landing import read_customer_records, read_order_records, read_product_catalog
 
 
@@ -63,3 +63,9 @@ class ShopTables:
     @cached_property
     def enriched(self) -> DataFrame:
         return enrich_orders(self.clean_orders, self.clean_customers, self.catalog)
+
+    @cached_property
+    def with_catalog(self) -> DataFrame:
+        """Enriched orders for measures that use no customer column (same rows, one join
+        fewer)."""
+        return orders_with_catalog(self.clean_orders, self.catalog)

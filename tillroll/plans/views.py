@@ -15,7 +15,7 @@ SORT_KEY, SORT_ASCENDING = "name", True
 
 
 def revenue_month_range(spark: SparkSession, folder: str, start_month: str = MONTH_RANGE[0], end_month: str = MONTH_RANGE[1]) -> DataFrame:
-    monthly = reports.monthly_revenue(ShopTables(spark, folder).enriched)
+    monthly = reports.monthly_revenue(ShopTables(spark, folder).with_catalog)
     return views.month_range(monthly, start_month, end_month).orderBy("order_year_month")
 
 
@@ -48,8 +48,8 @@ def top_customers_display(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def chart_series(spark: SparkSession, folder: str) -> DataFrame:
-    enriched = ShopTables(spark, folder).enriched
-    return views.chart_series(reports.monthly_revenue(enriched), reports.category_performance(enriched))
+    orders = ShopTables(spark, folder).with_catalog
+    return views.chart_series(reports.monthly_revenue(orders), reports.category_performance(orders))
 
 
 CHART_SERIES_SQL = q.with_ctes(
