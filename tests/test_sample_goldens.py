@@ -114,3 +114,33 @@ def test_cleaning_counts(cleaned, spark):
     assert got[("orders", "nulls_before", "status")] == 1
     assert got[("orders", "nulls_after", "customer_id")] == 2
     assert got[("orders", "nulls_after", "amount")] == 0
+
+
+def test_blank_as_null_option(spark):
+    customers = clean_customers(apply_null_tokens(sample_customers(spark)), blank_as_null=True)
+    orders = clean_orders(apply_null_tokens(sample_orders(spark)), blank_as_null=True)
+    amounts = {r.order_id: r.amount for r in orders.collect()}
+    assert len(amounts) == 6 and None not in amounts
+    assert amounts["1002"] == 97.75
+    assert reports.churn_anchor(orders).collect()[0].anchor_date == D(2023, 2, 20)
+    regions = {r.customer_id: r.region for r in customers.collect()}
+    assert regions["4"] == "Unknown"
+    top = reports.top_customers(joins.enrich_orders(orders, customers, sample_catalog(spark))).collect()
+    assert [(r.customer_id, r.churned) for r in top] == [("1", False), ("2", False)]
+
+
+def test_header_and_dated_options(spark):
+    customers = clean_customers(
+        apply_null_tokens(sample_customers(spark)), drop_repeated_header=True, prefer_dated=True, signup_per_row=True
+    )
+    got = {r.customer_id: r.signup_date for r in customers.collect()}
+    assert "customer_id" not in got
+    assert got["2"] == D(2023, 2, 15)
+    assert got["3"] == D(2023, 10, 5)
+
+
+def test_as_of_option(spark):
+    orders = clean_orders(apply_null_tokens(sample_orders(spark)))
+    customers = clean_customers(apply_null_tokens(sample_customers(spark)))
+    flags = {r.customer_id: r.churned for r in reports.customer_churn_flags(orders, customers, as_of="2023-02-01").collect()}
+    assert flags["1"] is False and flags["2"] is True

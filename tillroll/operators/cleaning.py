@@ -25,7 +25,7 @@ from tillroll.functions.dates import (
 )
 from tillroll.functions.numbers import parse_amount
 from tillroll.functions.status import DEFAULT_STATUS, STATUS_SPELLINGS, normalize_status
-from tillroll.functions.text import default_region, email_is_valid, normalize_email, strip_text
+from tillroll.functions.text import default_region, email_is_valid, is_blank, normalize_email, strip_text
 from tillroll.operators.medians import median_from_histogram, value_histogram
 from tillroll.session import materialize
 
@@ -130,10 +130,33 @@ def fill_amounts(
     ).drop("_fill_product", "_fill")
 
 
+def blank_to_null(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Treat values made only of white space as missing in ``columns``."""
+    present = [c for c in columns if c in df.columns]
+    return df.select(
+        *[F.when(~is_blank(c), F.col(c)).alias(c) if c in present else F.col(c) for c in df.columns]
+    )
+
+
+def drop_header_lines(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Drop rows whose every data column holds exactly its own name."""
+    present = [c for c in columns if c in df.columns]
+    cond = F.lit(True)
+    for c in present:
+        cond = cond & F.coalesce(F.col(c) == F.lit(c), F.lit(False))
+    return df.where(~cond)
+
+
+ORDER_DATA_COLUMNS = ("order_id", "customer_id", "product", "amount", "order_date", "status")
+CUSTOMER_DATA_COLUMNS = ("customer_id", "name", "email", "region", "signup_date")
+
+
 def clean_orders(
     orders: DataFrame,
     spellings: Mapping[str, str] = STATUS_SPELLINGS,
     default_status: str = DEFAULT_STATUS,
+    blank_as_null: bool = False,
+    drop_repeated_header: bool = False,
 ) -> DataFrame:
     """Clean order lines.
 
@@ -141,7 +164,15 @@ def clean_orders(
     (order_id and customer_id both null) are dropped.  Amounts: finite numbers, else
     null; a null amount takes its product's exact median over all kept rows, then the
     median of all known amounts.  Status: mapped spelling or ``default_status``.
+
+    Options: ``blank_as_null`` treats white-space-only values as missing (so a blank
+    customer id no longer keeps a keyless order); ``drop_repeated_header`` drops header
+    lines repeated inside files instead of keeping them as data.
     """
+    if blank_as_null:
+        orders = blank_to_null(orders, ORDER_DATA_COLUMNS)
+    if drop_repeated_header:
+        orders = drop_header_lines(orders, ORDER_DATA_COLUMNS)
     out = parsed_orders(orders)
     if "amount" in out.columns:
         per_product, global_row = amount_fills(out)
@@ -171,13 +202,19 @@ def inferred_signup_layout(df: DataFrame, date_col: str = "signup_date", layouts
 
 
 def parse_signup_dates(
-    df: DataFrame, date_col: str = "signup_date", layouts=SIGNUP_DATE_LAYOUTS, out: str | None = None
+    df: DataFrame,
+    date_col: str = "signup_date",
+    layouts=SIGNUP_DATE_LAYOUTS,
+    out: str | None = None,
+    per_row: bool = False,
 ) -> DataFrame:
     """Parse signup dates with the layout inferred from the first value in load order.
 
     Values that do not fit the inferred layout become null.  If the first value fits no
-    layout, each value takes its own first fitting layout.
+    layout, each value takes its own first fitting layout; ``per_row`` always does that.
     """
+    if per_row:
+        return df.withColumn(out or date_col, parse_date_first_fit(date_col, layouts))
     # The layout is a scalar subquery; as its own column it is computed once, not once
     # per layout branch.
     with_layout = df.withColumn("_layout", inferred_signup_layout(df, date_col, layouts))
@@ -215,19 +252,37 @@ def normalize_customers(df: DataFrame, require_dot: bool = False) -> DataFrame:
     return out
 
 
-def clean_customers(customers: DataFrame, require_dot: bool = False) -> DataFrame:
+def clean_customers(
+    customers: DataFrame,
+    require_dot: bool = False,
+    blank_as_null: bool = False,
+    drop_repeated_header: bool = False,
+    signup_per_row: bool = False,
+    prefer_dated: bool = False,
+) -> DataFrame:
     """Clean customer lines and keep one row per customer id.
 
     The winner per id is the latest signup date, a null date counting as latest, ties to
     the later line in load order.
+
+    Options: ``require_dot`` also asks a valid email for a dot; ``blank_as_null`` treats
+    white-space-only values as missing (a blank region then becomes 'Unknown');
+    ``drop_repeated_header`` drops repeated header lines; ``signup_per_row`` parses each
+    signup date with its own first fitting layout; ``prefer_dated`` lets a parsed date
+    win over a missing one.
     """
+    if blank_as_null:
+        customers = blank_to_null(customers, CUSTOMER_DATA_COLUMNS)
+    if drop_repeated_header:
+        customers = drop_header_lines(customers, CUSTOMER_DATA_COLUMNS)
     out = normalize_customers(customers, require_dot)
     if "signup_date" in out.columns:
-        out = parse_signup_dates(out)
+        out = parse_signup_dates(out, per_row=signup_per_row)
     if "customer_id" in out.columns:
         order = []
         if "signup_date" in out.columns:
-            order.append(F.col("signup_date").desc_nulls_first())
+            date = F.col("signup_date")
+            order.append(date.desc_nulls_last() if prefer_dated else date.desc_nulls_first())
         order += [F.col(c).desc() for c in LOAD_ORDER if c in out.columns]
         if not any(c in out.columns for c in LOAD_ORDER):
             # No load columns: scan order (taken before any shuffle) stands for file order.

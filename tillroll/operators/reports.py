@@ -40,8 +40,11 @@ def churn_anchor(orders: DataFrame, days: int = CHURN_DAYS) -> DataFrame:
     return anchor.select("anchor_date", F.date_sub("anchor_date", days).alias("window_start"))
 
 
-def anchor_date(orders: DataFrame) -> Column:
-    """Scalar column: latest completed order date (null when there is none)."""
+def anchor_date(orders: DataFrame, as_of=None) -> Column:
+    """Scalar column: latest completed order date (null when there is none), or the
+    fixed date ``as_of`` when given."""
+    if as_of is not None:
+        return F.lit(as_of).cast("date")
     return completed_orders(orders).agg(F.max("order_date")).scalar()
 
 
@@ -61,7 +64,7 @@ def customer_spend(enriched: DataFrame) -> DataFrame:
     )
 
 
-def top_customers(enriched: DataFrame, k: int = 10, days: int = CHURN_DAYS) -> DataFrame:
+def top_customers(enriched: DataFrame, k: int = 10, days: int = CHURN_DAYS, as_of=None) -> DataFrame:
     """The k customers with the highest completed spend, ties to the lower customer_id,
     with a churn flag.
 
@@ -76,7 +79,7 @@ def top_customers(enriched: DataFrame, k: int = 10, days: int = CHURN_DAYS) -> D
         .agg(_sum0("amount").alias("total_spend"), F.max("order_date").alias("_last"))
     )
     top = spend.orderBy(F.col("total_spend").desc(), F.col("customer_id").asc()).limit(k)
-    top = top.withColumn("_anchor", completed.agg(F.max("order_date")).scalar())
+    top = top.withColumn("_anchor", anchor_date(completed, as_of))
     rank = F.row_number().over(Window.orderBy(F.col("total_spend").desc(), F.col("customer_id").asc()))
     return top.select(
         rank.cast("long").alias("rank"),
@@ -149,7 +152,7 @@ def last_completed_dates(orders: DataFrame) -> DataFrame:
     )
 
 
-def customer_churn_flags(orders: DataFrame, customers: DataFrame, days: int = CHURN_DAYS) -> DataFrame:
+def customer_churn_flags(orders: DataFrame, customers: DataFrame, days: int = CHURN_DAYS, as_of=None) -> DataFrame:
     """Churn flag for every customer with an id.
 
     ``orders`` may be clean or enriched orders: the customer lookup never drops or
@@ -157,7 +160,7 @@ def customer_churn_flags(orders: DataFrame, customers: DataFrame, days: int = CH
     """
     last = last_completed_dates(orders)
     ids = customers.where(F.col("customer_id").isNotNull()).select("customer_id")
-    joined = ids.join(last, "customer_id", "left").withColumn("_anchor", anchor_date(orders))
+    joined = ids.join(last, "customer_id", "left").withColumn("_anchor", anchor_date(orders, as_of))
     return joined.select(
         "customer_id",
         "last_completed_date",
@@ -165,13 +168,13 @@ def customer_churn_flags(orders: DataFrame, customers: DataFrame, days: int = CH
     )
 
 
-def active_customers(orders: DataFrame, days: int = CHURN_DAYS) -> DataFrame:
+def active_customers(orders: DataFrame, days: int = CHURN_DAYS, as_of=None) -> DataFrame:
     """Distinct non-null customer ids with a completed order in [anchor - days, anchor]."""
     anchor = F.col("_anchor")
     return (
         completed_orders(orders)
         .where(F.col("customer_id").isNotNull())
-        .withColumn("_anchor", anchor_date(orders))
+        .withColumn("_anchor", anchor_date(orders, as_of))
         .where((F.col("order_date") >= F.date_sub(anchor, days)) & (F.col("order_date") <= anchor))
         .select("customer_id")
         .distinct()
