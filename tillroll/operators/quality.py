@@ -29,10 +29,13 @@ def _explode_rows(df: DataFrame, structs: list[Column]) -> DataFrame:
 
 
 def is_header_line(columns: Sequence[str]) -> Column:
-    """True when every data column holds exactly its own name."""
-    cond = F.lit(True)
+    """True when every data column holds exactly its own name (null when a column is
+    null, which filters and counts treat as false).  Plain equalities, so a filter on it
+    reaches the parquet scan."""
+    cond = None
     for c in columns:
-        cond = cond & F.coalesce(F.col(c) == F.lit(c), F.lit(False))
+        test = F.col(c) == F.lit(c)
+        cond = test if cond is None else cond & test
     return cond
 
 
