@@ -214,9 +214,12 @@ def rolling_revenue(orders: DataFrame, days: int = 90) -> DataFrame:
     return full.select("day", "daily_revenue", F.sum("daily_revenue").over(trailing).alias("trailing_revenue"))
 
 
-def rfm_scores(orders: DataFrame) -> DataFrame:
+def rfm_scores(orders: DataFrame, anchor: Column | None = None) -> DataFrame:
+    """Recency, frequency and spend scores 1-5 of buying customers; ``anchor`` defaults
+    to the latest completed order date of ``orders``."""
     buyers = _buyers(orders)
-    anchor = completed_orders(orders).agg(F.max("order_date")).scalar()
+    if anchor is None:
+        anchor = completed_orders(orders).agg(F.max("order_date")).scalar()
     per_customer = buyers.groupBy("customer_id").agg(
         F.datediff(anchor, F.max("order_date")).alias("recency_days"),
         F.count_distinct("order_id").alias("frequency"),

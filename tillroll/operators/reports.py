@@ -41,8 +41,10 @@ def churn_anchor(orders: DataFrame, days: int = CHURN_DAYS) -> DataFrame:
 
 
 def anchor_date(orders: DataFrame, as_of=None) -> Column:
-    """Scalar column: latest completed order date (null when there is none), or the
-    fixed date ``as_of`` when given."""
+    """Scalar column: latest completed order date (null when there is none), or
+    ``as_of`` when given (a date, its text, or a column computed elsewhere)."""
+    if isinstance(as_of, Column):
+        return as_of
     if as_of is not None:
         return F.lit(as_of).cast("date")
     return completed_orders(orders).agg(F.max("order_date")).scalar()

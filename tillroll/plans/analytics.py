@@ -142,7 +142,8 @@ SELECT day, daily_revenue, sum(daily_revenue) OVER (ORDER BY day RANGE BETWEEN I
 
 
 def rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.rfm_scores(ShopTables(spark, folder).clean_orders)
+    t = ShopTables(spark, folder)
+    return analytics.rfm_scores(t.clean_orders, t.anchor)
 
 
 RFM_SCORES_SQL = q.with_ctes(

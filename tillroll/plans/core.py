@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.status import normalize_status
 from tillroll.operators import joins, reports
 from tillroll.operators.cleaning import amount_fills
 from tillroll.plans import sql_common as q
@@ -118,7 +119,8 @@ WHERE order_year_month IS NOT NULL GROUP BY 1 ORDER BY 1""",
 
 
 def top_customers(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.top_customers(ShopTables(spark, folder).enriched)
+    t = ShopTables(spark, folder)
+    return reports.top_customers(t.enriched, as_of=t.anchor)
 
 
 _ANCHOR = "(SELECT max(order_date) FROM completed)"
@@ -166,7 +168,10 @@ FROM a FULL JOIN b ON a.region = b.region ORDER BY 1""",
 
 
 def churn_anchor(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.churn_anchor(ShopTables(spark, folder).clean_orders)
+    """Latest completed order date and window start, from the parsed order rows: amount
+    filling never moves a date, so the fills need not be computed."""
+    parsed = ShopTables(spark, folder).parsed_orders
+    return reports.churn_anchor(parsed.withColumn("status", normalize_status("status")))
 
 
 CHURN_ANCHOR_SQL = q.with_ctes(
@@ -178,7 +183,7 @@ FROM clean_orders WHERE status = 'completed'""",
 
 def customer_churn_flags(spark: SparkSession, folder: str) -> DataFrame:
     t = ShopTables(spark, folder)
-    return reports.customer_churn_flags(t.clean_orders, t.customers_reread)
+    return reports.customer_churn_flags(t.clean_orders, t.customers_reread, as_of=t.anchor)
 
 
 CUSTOMER_CHURN_FLAGS_SQL = q.with_ctes(
@@ -202,7 +207,8 @@ FROM completed WHERE customer_id IS NOT NULL AND name IS NOT NULL AND region IS
 
 
 def active_customers(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.active_customers(ShopTables(spark, folder).clean_orders)
+    t = ShopTables(spark, folder)
+    return reports.active_customers(t.clean_orders, as_of=t.anchor)
 
 
 ACTIVE_CUSTOMERS_SQL = q.with_ctes(
@@ -214,7 +220,7 @@ AND order_date BETWEEN {_ANCHOR} - INTERVAL 90 DAY AND {_ANCHOR}""",
 
 def churn_rate_by_region(spark: SparkSession, folder: str) -> DataFrame:
     t = ShopTables(spark, folder)
-    flags = reports.customer_churn_flags(t.clean_orders, t.customers_reread)
+    flags = reports.customer_churn_flags(t.clean_orders, t.customers_reread, as_of=t.anchor)
     return reports.churn_rate_by_region(flags, t.customers_reread)
 
 

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillroll.functions.status import normalize_status
 
 from tillroll.operators.cleaning import clean_customers, clean_orders, parsed_orders
 from tillroll.operators.joins import enrich_orders, orders_with_catalog, reread
@@ -47,6 +50,16 @@ class ShopTables:
         """Kept order rows with parsed dates and amounts, before filling."""
         return parsed_orders(self.orders)
 
+    @cached_property
+    def anchor(self) -> Column:
+        """Scalar column: the latest completed order date of the kept order rows.
+
+        Taken from the parsed rows (one scan, no fills or joins): filling amounts and
+        looking up customers or products never changes a date or drops a row.
+        """
+        rows = self.parsed_orders.select(normalize_status("status").alias("status"), "order_date")
+        return rows.where(F.col("status") == "completed").agg(F.max("order_date")).scalar()
+
     @cached_property
     def clean_orders(self) -> DataFrame:
         return clean_orders(self.orders)

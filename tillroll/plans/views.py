@@ -40,11 +40,13 @@ WHERE coalesce(contains(lower(name), lower('{SEARCH_TERM}')), false) OR coalesce
 
 
 def sort_top_customers(spark: SparkSession, folder: str, sort_key: str = SORT_KEY, ascending: bool = SORT_ASCENDING) -> DataFrame:
-    return views.sort_rows(reports.top_customers(ShopTables(spark, folder).enriched), sort_key, ascending)
+    t = ShopTables(spark, folder)
+    return views.sort_rows(reports.top_customers(t.enriched, as_of=t.anchor), sort_key, ascending)
 
 
 def top_customers_display(spark: SparkSession, folder: str) -> DataFrame:
-    return views.display_top_customers(reports.top_customers(ShopTables(spark, folder).enriched))
+    t = ShopTables(spark, folder)
+    return views.display_top_customers(reports.top_customers(t.enriched, as_of=t.anchor))
 
 
 def chart_series(spark: SparkSession, folder: str) -> DataFrame:
