@@ -89,3 +89,17 @@ def test_sample_is_reproducible(spark, odd_dir):
     a = sorted(map(tuple, approx_plans.sampled_revenue_estimate(spark, odd_dir).collect()))
     b = sorted(map(tuple, approx_plans.sampled_revenue_estimate(spark, odd_dir).collect()))
     assert a == b and len(a) > 0
+
+
+def test_daily_buyer_sketches_roll_up(tables):
+    sketches = approx.buyer_sketches_by_day(tables.enriched)
+    got = {(r.month, r.region): r.approx_buyers for r in approx.roll_up_buyers(sketches, "month").collect()}
+    exact = {
+        (r.month, r.region): r.n
+        for r in tables.enriched.where("status = 'completed' and order_date is not null and region is not null")
+        .groupBy(F.date_format("order_date", "yyyy-MM").alias("month"), "region")
+        .agg(F.count_distinct("customer_id").alias("n"))
+        .collect()
+    }
+    assert got.keys() == exact.keys()
+    assert all(got[k] == n if n <= 100 else abs(got[k] - n) <= 0.05 * n for k, n in exact.items())

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import year_month
+from tillroll.functions.status import normalize_status
+from tillroll.operators.medians import exact_median
 from tillroll.operators.ranking import quintile_score
 from tillroll.operators.reports import COMPLETED, completed_orders
 from tillroll.session import materialize
@@ -279,3 +281,43 @@ def monthly_active_customers(orders: DataFrame, customers: DataFrame) -> DataFra
             F.sum("_rows").alias("completed_rows"),
         )
     )
+
+
+def order_status_transitions(lines: DataFrame) -> DataFrame:
+    """How orders move between statuses across landing files.
+
+    Distinct landing lines (copies of a line count once) with an order id, in load
+    order per order id; each change of the normalised status from one line to the next
+    is a transition.  One row per (from_status, to_status) with the number of orders
+    that made it and the number of times it was made.
+    """
+    keyed = lines.where(F.col("order_id").isNotNull()).dropDuplicates(["source_file", "line_number"])
+    w = Window.partitionBy("order_id").orderBy("loaded_at", "source_file", "line_number")
+    steps = keyed.select("order_id", normalize_status("status").alias("to_status"), "loaded_at", "source_file", "line_number")
+    steps = steps.withColumn("from_status", F.lag("to_status").over(w)).where(
+        F.col("from_status").isNotNull() & (F.col("from_status") != F.col("to_status"))
+    )
+    return steps.groupBy("from_status", "to_status").agg(
+        F.count_distinct("order_id").alias("orders"), F.count(F.lit(1)).alias("transitions")
+    )
+
+
+def product_price_drift(orders: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per product text and order year: the exact median completed amount, its number of
+    rows, the catalog price (smallest product_id of that name) and their ratio."""
+    done = completed_orders(orders).where(F.col("product").isNotNull() & F.col("order_date").isNotNull())
+    done = done.withColumn("order_year", F.year("order_date"))
+    med = exact_median(done, "amount", ["product", "order_year"], "median_amount")
+    rows = done.groupBy("product", "order_year").agg(F.count(F.lit(1)).alias("completed_rows"))
+    price = catalog.groupBy("product_name").agg(F.min_by("unit_price", "product_id").alias("unit_price"))
+    joined = rows.join(med, ["product", "order_year"], "left").join(
+        price, F.col("product") == F.col("product_name"), "left"
+    )
+    return joined.select(
+        "product",
+        "order_year",
+        "completed_rows",
+        "median_amount",
+        "unit_price",
+        F.when(F.col("unit_price") > 0, F.col("median_amount") / F.col("unit_price")).alias("price_ratio"),
+    )

@@ -82,3 +82,21 @@ def sampled_revenue_estimate(clean_sampled: DataFrame, fraction: float) -> DataF
 def bernoulli_sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:
     """Each row kept independently with probability ``fraction``; apply at the scan."""
     return df.where(F.rand(seed) < F.lit(fraction))
+
+
+def buyer_sketches_by_day(enriched: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
+    """Per order day and region: a mergeable sketch of the distinct buying customer ids
+    of completed orders, with its estimate.  Sketches of days roll up to any period with
+    ``roll_up_buyers`` without reading the orders again."""
+    done = completed_orders(enriched).where(F.col("order_date").isNotNull() & F.col("region").isNotNull())
+    return done.groupBy(F.col("order_date").alias("order_day"), "region").agg(
+        F.hll_sketch_agg("customer_id", lg_k).alias("buyers_sketch")
+    ).withColumn("approx_buyers", F.hll_sketch_estimate("buyers_sketch").cast("double"))
+
+
+def roll_up_buyers(sketches: DataFrame, period: str = "month") -> DataFrame:
+    """Distinct buyers per period ('month' or 'year') and region from daily sketches."""
+    fmt = {"month": "yyyy-MM", "year": "yyyy"}[period]
+    return sketches.groupBy(F.date_format("order_day", fmt).alias(period), "region").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("buyers_sketch")).cast("double").alias("approx_buyers")
+    )

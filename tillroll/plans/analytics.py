@@ -229,3 +229,34 @@ MONTHLY_ACTIVE_CUSTOMERS_SQL = q.with_ctes(
        count(*) AS completed_rows
 FROM clean_orders WHERE status = 'completed' AND order_year_month IS NOT NULL AND customer_id IS NOT NULL GROUP BY 1""",
 )
+
+
+def order_status_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.order_status_transitions(ShopTables(spark, folder).orders)
+
+
+ORDER_STATUS_TRANSITIONS_SQL = q.with_ctes(
+    q.ORDER_TOKENS_CTE,
+    f""", d AS (SELECT DISTINCT order_id, {q.status('status')} AS s, loaded_at, source_file, line_number
+           FROM order_tok WHERE order_id IS NOT NULL),
+t AS (SELECT order_id, lag(s) OVER (PARTITION BY order_id ORDER BY loaded_at, source_file, line_number) AS from_status,
+             s AS to_status FROM d)
+SELECT from_status, to_status, count(DISTINCT order_id) AS orders, count(*) AS transitions
+FROM t WHERE from_status IS NOT NULL AND from_status <> to_status GROUP BY 1, 2""",
+)
+
+
+def product_price_drift(spark: SparkSession, folder: str) -> DataFrame:
+    t = ShopTables(spark, folder)
+    return analytics.product_price_drift(t.clean_orders, t.catalog)
+
+
+PRODUCT_PRICE_DRIFT_SQL = q.with_ctes(
+    q.CLEAN_ORDERS_CTE,
+    """, d AS (SELECT product, year(order_date) AS order_year, amount FROM clean_orders
+           WHERE status = 'completed' AND product IS NOT NULL AND order_date IS NOT NULL),
+p AS (SELECT product_name, arg_min(unit_price, product_id) AS unit_price FROM product_catalog GROUP BY 1)
+SELECT d.product, d.order_year, count(*) AS completed_rows, median(d.amount) AS median_amount, p.unit_price,
+       CASE WHEN p.unit_price > 0 THEN median(d.amount) / p.unit_price END AS price_ratio
+FROM d LEFT JOIN p ON d.product = p.product_name GROUP BY d.product, d.order_year, p.unit_price""",
+)

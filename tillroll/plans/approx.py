@@ -42,3 +42,7 @@ def sampled_revenue_estimate(
     filled = fill_amounts(sampled, per_product, global_row.select("median_amount").scalar())
     filled = filled.withColumn("status", normalize_status("status")).withColumn("order_year_month", year_month("order_date"))
     return approx.sampled_revenue_estimate(filled, fraction)
+
+
+def buyer_sketches_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.buyer_sketches_by_day(ShopTables(spark, folder).enriched)
