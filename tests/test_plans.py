@@ -75,3 +75,21 @@ def test_cleaning_invariants(spark, odd_dir):
     known = t.parsed_orders.where(F.col("amount").isNotNull()).select("source_file", "line_number", F.col("amount").alias("known"))
     changed = known.join(t.clean_orders, ["source_file", "line_number"]).where(F.col("known") != F.col("amount"))
     assert changed.count() == 0
+
+
+def test_top_k_keeps_k_rows_per_task(spark, small_dir):
+    from tillroll.plans import core
+
+    df = core.top_customers(spark, small_dir)
+    df.collect()
+    plan = _plan(df)
+    assert "TakeOrderedAndProject" in plan
+    assert "rangepartitioning(total_spend" not in plan
+
+
+def test_top_per_group_limits_before_shuffle(spark, small_dir):
+    from tillroll.plans import analytics
+
+    df = analytics.top_customers_by_region(spark, small_dir)
+    df.collect()
+    assert "WindowGroupLimit" in _plan(df) and "Partial" in _plan(df)

@@ -80,11 +80,13 @@ def top_customers(enriched: DataFrame, k: int = 10, days: int = CHURN_DAYS, as_o
         .groupBy("customer_id", "name", "region")
         .agg(_sum0("amount").alias("total_spend"), F.max("order_date").alias("_last"))
     )
+    # Sort and limit stay adjacent so Spark keeps k rows per task (TakeOrderedAndProject);
+    # the anchor is attached above the ranking window, where it cannot be pushed between.
     top = spend.orderBy(F.col("total_spend").desc(), F.col("customer_id").asc()).limit(k)
-    top = top.withColumn("_anchor", anchor_date(completed, as_of))
     rank = F.row_number().over(Window.orderBy(F.col("total_spend").desc(), F.col("customer_id").asc()))
-    return top.select(
-        rank.cast("long").alias("rank"),
+    ranked = top.withColumn("rank", rank.cast("long")).withColumn("_anchor", anchor_date(completed, as_of))
+    return ranked.select(
+        "rank",
         "customer_id",
         "name",
         "region",
