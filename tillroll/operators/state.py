@@ -72,16 +72,19 @@ def merge_current_orders(current: DataFrame | None, merged_lines: DataFrame | No
     delta = distinct.select(*LINE_KEY)
     if current is None:
         return fresh, delta
-    both = current.unionByName(fresh)
+    # Only orders with new lines are re-ranked; the others pass through unchanged.
+    touched = fresh.select("order_id")
+    untouched = current.join(touched, "order_id", "left_anti")
+    replay = current.join(touched, "order_id", "left_semi").unionByName(fresh)
     w = Window.partitionBy("order_id")
     merged = (
-        both.withColumn("_total", F.sum("versions").over(w))
+        replay.withColumn("_total", F.sum("versions").over(w))
         .withColumn("_r", F.row_number().over(w.orderBy(_load_key().desc())))
         .where(F.col("_r") == 1)
         .withColumn("versions", F.col("_total"))
         .drop("_r", "_total")
     )
-    return merged, delta
+    return untouched.unionByName(merged), delta
 
 
 # ---------------------------------------------------------------------------------------
