@@ -321,3 +321,29 @@ def product_price_drift(orders: DataFrame, catalog: DataFrame) -> DataFrame:
         "unit_price",
         F.when(F.col("unit_price") > 0, F.col("median_amount") / F.col("unit_price")).alias("price_ratio"),
     )
+
+
+def customer_reactivation(orders: DataFrame, customers: DataFrame, anchor: Column | None = None, days: int = 90) -> DataFrame:
+    """How often a churn flag is wrong: customers who bought on or before a cut-off
+    (anchor - days) but not in the ``days`` days up to it are flagged churned at the
+    cut-off; those buying again after it, up to the anchor, are reactivated.  Per
+    customer region (the cleaned region, null left out)."""
+    buyers = _buyers(orders)
+    if anchor is None:
+        anchor = completed_orders(orders).agg(F.max("order_date")).scalar()
+    marked = buyers.withColumn("_cut", F.date_sub(anchor, days)).withColumn("_anchor", anchor)
+    per = marked.groupBy("customer_id").agg(
+        F.max(F.when(F.col("order_date") <= F.col("_cut"), F.col("order_date"))).alias("_last_before"),
+        F.max(F.col("_cut")).alias("_cut"),
+        F.max((F.col("order_date") > F.col("_cut")) & (F.col("order_date") <= F.col("_anchor"))).alias("_after"),
+    )
+    flagged = per.where(
+        F.col("_last_before").isNotNull() & (F.col("_last_before") < F.date_sub(F.col("_cut"), days))
+    )
+    regions = customers.where(F.col("customer_id").isNotNull()).select("customer_id", "region")
+    joined = flagged.join(regions, "customer_id").where(F.col("region").isNotNull())
+    return (
+        joined.groupBy("region")
+        .agg(F.count(F.lit(1)).alias("churned_at_cutoff"), F.count(F.when(F.col("_after"), F.lit(1))).alias("reactivated"))
+        .withColumn("reactivation_rate", F.col("reactivated") / F.col("churned_at_cutoff"))
+    )

@@ -309,3 +309,30 @@ def catalog_duplicate_names(catalog: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
+
+
+def file_redelivery_diff(orders: DataFrame, retry_suffix: str = "_retry.csv", suffix: str = ".csv") -> DataFrame:
+    """Per re-delivered file: its distinct lines, how many match a line of the first
+    delivery (same line number), how many of those are identical in every data column,
+    how many changed, and how many have no line in the first delivery."""
+    lines = orders.dropDuplicates(["source_file", "line_number"])
+    retry = lines.where(F.col("source_file").endswith(retry_suffix)).withColumn(
+        "_first_file", F.concat(F.expr(f"left(source_file, length(source_file) - {len(retry_suffix)})"), F.lit(suffix))
+    )
+    first = lines.select(
+        F.col("source_file").alias("_first_file"),
+        "line_number",
+        *[F.col(c).alias(f"_f_{c}") for c in ORDER_COLUMNS],
+        F.lit(True).alias("_found"),
+    )
+    joined = retry.join(first, ["_first_file", "line_number"], "left")
+    same = F.lit(True)
+    for c in ORDER_COLUMNS:
+        same = same & F.col(c).eqNullSafe(F.col(f"_f_{c}"))
+    return joined.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("retry_lines"),
+        F.count("_found").alias("matched_lines"),
+        F.count(F.when(F.col("_found") & same, F.lit(1))).alias("identical_lines"),
+        F.count(F.when(F.col("_found") & ~same, F.lit(1))).alias("changed_lines"),
+        F.count(F.when(F.col("_found").isNull(), F.lit(1))).alias("new_lines"),
+    )

@@ -260,3 +260,23 @@ SELECT d.product, d.order_year, count(*) AS completed_rows, median(d.amount) AS
        CASE WHEN p.unit_price > 0 THEN median(d.amount) / p.unit_price END AS price_ratio
 FROM d LEFT JOIN p ON d.product = p.product_name GROUP BY d.product, d.order_year, p.unit_price""",
 )
+
+
+def customer_reactivation(spark: SparkSession, folder: str) -> DataFrame:
+    t = ShopTables(spark, folder)
+    return analytics.customer_reactivation(t.clean_orders, t.customers_reread, t.anchor)
+
+
+CUSTOMER_REACTIVATION_SQL = q.with_ctes(
+    q.ENRICH_CTE,
+    """, b AS (SELECT * FROM clean_orders WHERE status = 'completed' AND customer_id IS NOT NULL AND order_date IS NOT NULL),
+a AS (SELECT max(order_date) AS anchor, CAST(max(order_date) - INTERVAL 90 DAY AS DATE) AS cut FROM clean_orders WHERE status = 'completed'),
+p AS (SELECT customer_id, max(order_date) FILTER (WHERE order_date <= (SELECT cut FROM a)) AS last_before,
+             bool_or(order_date > (SELECT cut FROM a) AND order_date <= (SELECT anchor FROM a)) AS after
+      FROM b GROUP BY 1),
+f AS (SELECT p.*, cc.region FROM p JOIN cc ON p.customer_id = cc.customer_id
+      WHERE last_before IS NOT NULL AND last_before < (SELECT cut FROM a) - INTERVAL 90 DAY AND cc.region IS NOT NULL)
+SELECT region, count(*) AS churned_at_cutoff, count(*) FILTER (WHERE after) AS reactivated,
+       count(*) FILTER (WHERE after) / count(*) AS reactivation_rate
+FROM f GROUP BY 1""",
+)

@@ -244,3 +244,23 @@ CATALOG_DUPLICATE_NAMES_SQL = q.with_ctes(
 SELECT d.product_name, d.catalog_rows, d.product_ids,
        (SELECT count(*) FROM order_parsed o WHERE o.product = d.product_name) AS order_rows FROM d""",
 )
+
+
+def file_redelivery_diff(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.file_redelivery_diff(ShopTables(spark, folder).orders)
+
+
+FILE_REDELIVERY_DIFF_SQL = q.with_ctes(
+    q.ORDER_TOKENS_CTE,
+    """, l AS (SELECT DISTINCT * FROM order_tok),
+r AS (SELECT *, left(source_file, length(source_file) - 10) || '.csv' AS first_file FROM l WHERE ends_with(source_file, '_retry.csv')),
+j AS (SELECT r.source_file, f.source_file IS NOT NULL AS found,
+             r.order_id IS NOT DISTINCT FROM f.order_id AND r.customer_id IS NOT DISTINCT FROM f.customer_id
+             AND r.product IS NOT DISTINCT FROM f.product AND r.amount IS NOT DISTINCT FROM f.amount
+             AND r.order_date IS NOT DISTINCT FROM f.order_date AND r.status IS NOT DISTINCT FROM f.status AS same
+      FROM r LEFT JOIN l f ON f.source_file = r.first_file AND f.line_number = r.line_number)
+SELECT source_file, count(*) AS retry_lines, count(*) FILTER (WHERE found) AS matched_lines,
+       count(*) FILTER (WHERE found AND same) AS identical_lines, count(*) FILTER (WHERE found AND NOT same) AS changed_lines,
+       count(*) FILTER (WHERE NOT found) AS new_lines
+FROM j GROUP BY 1""",
+)
