@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from tillroll.operators.cleaning import clean_customers, clean_orders
 from tillroll.operators import joins, reports

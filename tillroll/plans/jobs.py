@@ -6,7 +6,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll import jobs
-from tillroll.operators import joins, reports
 from tillroll.plans import core
 from tillroll.plans import sql_common as q
 from tillroll.plans.audits import CLEANING_REPORT_SQL
