@@ -139,3 +139,17 @@ def test_stream_sink_appends_each_line_once(spark, landing_split):
     out = stream_jobs.landing_dedup(spark, _stream(spark, folder, lines.schema), root)
     assert out.count() == lines.dropDuplicates(["source_file", "line_number"]).count()
     assert out.groupBy("source_file", "line_number").count().where("count > 1").count() == 0
+
+
+def test_identity_clusters_settle_fast_on_long_chains(spark):
+    from tests.sample import CUSTOMER_SCHEMA, landing
+
+    # Made-up customers: id i shares an email with id i+1, a chain of 300 ids.
+    rows = []
+    for i in range(300):
+        rows.append((f"c{i:03d}", "x", f"m{i}@example.com", "N", "2023-01-01"))
+        rows.append((f"c{i:03d}", "x", f"m{i + 1}@example.com", "N", "2023-01-01"))
+    lines = spark.createDataFrame(landing(rows, "chain.csv"), CUSTOMER_SCHEMA)
+    out = state.identity_clusters(lines, max_rounds=16).collect()
+    assert len(out) == 300
+    assert {(r.cluster_id, r.cluster_size) for r in out} == {("c000", 300)}

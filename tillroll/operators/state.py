@@ -167,13 +167,17 @@ def email_links(lines: DataFrame) -> DataFrame:
     )
 
 
-def identity_clusters(lines: DataFrame, max_rounds: int = 50) -> DataFrame:
+def identity_clusters(lines: DataFrame, max_rounds: int = 64) -> DataFrame:
     """Connected components of customer ids linked by a shared email.
 
-    Minimum-label propagation over the id-email bipartite graph: each round every email
-    takes the smallest label of its ids and every id the smallest label of its emails.
-    Each round is two aggregates and a join, materialised to the checkpoint folder so
-    lineage stays short; the driver only reads the number of changed labels.
+    Minimum-label propagation over the id-email bipartite graph with pointer jumping:
+    each round every email takes the smallest label of its ids, every id the smallest
+    label of its emails, and then the label of its label.  Labels only decrease and stay
+    inside the component, and jumping halves the remaining distance, so long chains of
+    shared emails settle in a logarithmic number of rounds.  Each round is a few
+    aggregates and joins, materialised to the checkpoint folder so lineage stays short;
+    the driver only reads whether any label changed.  Not settling within ``max_rounds``
+    is an error rather than a partial result.
     """
     nodes = lines.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
     links = materialize(email_links(lines))
@@ -181,15 +185,23 @@ def identity_clusters(lines: DataFrame, max_rounds: int = 50) -> DataFrame:
     for _ in range(max_rounds):
         per_email = links.join(labels, "customer_id").groupBy("email").agg(F.min("label").alias("_m"))
         proposed = links.join(per_email, "email").groupBy("customer_id").agg(F.min("_m").alias("_m"))
-        updated = (
-            labels.join(proposed, "customer_id", "left")
-            .select("customer_id", F.least("label", F.coalesce("_m", "label")).alias("label"), (F.col("_m") < F.col("label")).alias("_changed"))
+        spread = labels.join(proposed, "customer_id", "left").select(
+            "customer_id", F.least("label", F.coalesce("_m", "label")).alias("label")
         )
-        updated = materialize(updated)
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
+        parents = spread.select(F.col("customer_id").alias("label"), F.col("label").alias("_parent"))
+        jumped = spread.join(parents, "label", "left").select(
+            "customer_id", F.least("label", F.coalesce("_parent", "label")).alias("label")
+        )
+        compared = jumped.join(labels.withColumnRenamed("label", "_old"), "customer_id").select(
+            "customer_id", "label", (F.col("label") < F.col("_old")).alias("_changed")
+        )
+        compared = materialize(compared)
+        changed = compared.where(F.col("_changed")).limit(1).count()
+        labels = compared.drop("_changed")
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"identity clusters did not settle within {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "label").select("customer_id", F.col("label").alias("cluster_id"), "cluster_size")
 
