@@ -14,6 +14,9 @@ from tillroll.llm.near_duplicates import near_duplicate_classes
 from tillroll.llm.quality_model import TRAINING_DOCUMENTS, AttentionModel, fit_quality_model, quality_score
 from tillroll.llm.quality_rules import quality_verdict, trusted_ratios
 from tillroll.llm.samples import fold, labelled_sample
+from tillroll.llm.token_counts import byte_pieces, count_pieces
+from tillroll.llm.toxicity import TRAINING_DOCUMENTS as TOXICITY_DOCUMENTS
+from tillroll.llm.toxicity import fit_toxicity_model, toxicity_score
 from tillroll.sources.landing import table_path
 
 
@@ -78,3 +81,21 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark items found inside documents."""
     return find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document; one fold in five is held out from learning."""
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    held_out = fold(F.col("doc_id"), 5) == 0
+    model = fit_toxicity_model(labelled_sample(docs, labels, "toxic", ~held_out, TOXICITY_DOCUMENTS))
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity_score(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Words and greedy word pieces of every document, by the vocabulary ``byte_bpe_50k.json``
+    in the folder that ``TOKENIZER_DIR`` names."""
+    docs = _table(spark, folder, "documents")
+    tokenizer = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text(encoding="utf-8")
+    counts = count_pieces(F.col("text"), byte_pieces(tokenizer), docs)
+    return docs.select("doc_id", counts.alias("counts")).select("doc_id", "counts.*")
