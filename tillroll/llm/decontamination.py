@@ -81,6 +81,7 @@ class ItemIndex:
         self.known = np.unique(np.concatenate(known)) if known else np.empty(0, np.uint64)
         self.table = np.zeros(1 << int(_TABLE_BITS), bool)
         self.table[self.known >> (np.uint64(64) - _TABLE_BITS)] = True
+        self.fewest = SIMILARITY * (min(sized, default=SHINGLE_WORDS) - SHINGLE_WORDS + 1)
 
     def search(self, hashes: np.ndarray) -> list[dict]:
         """The best window of each item that the text with these word hashes holds.
@@ -92,9 +93,11 @@ class ItemIndex:
             return []
         runs = shingles(hashes, SHINGLE_WORDS)
         hits = self.table[runs >> (np.uint64(64) - _TABLE_BITS)]
-        if not hits.any():
+        if np.count_nonzero(hits) < self.fewest:
             return []
         hits[hits] = np.isin(runs[hits], self.known)
+        if np.count_nonzero(hits) < self.fewest:
+            return []
         before = np.append(0, np.cumsum(hits))
         best: dict[int, dict] = {}
         for group in self.sizes:
