@@ -10,13 +10,17 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.bpe import encode_documents
 from tillroll.llm.decontamination import find_leaks
+from tillroll.llm.extraction import extract_text, learn_weights
 from tillroll.llm.near_duplicates import near_duplicate_classes
 from tillroll.llm.quality_model import TRAINING_DOCUMENTS, AttentionModel, fit_quality_model, quality_score
 from tillroll.llm.quality_rules import quality_verdict, trusted_ratios
 from tillroll.llm.samples import fold, labelled_sample
+from tillroll.llm.sharding import assign_shards
 from tillroll.llm.token_counts import byte_pieces, count_pieces
 from tillroll.llm.toxicity import TRAINING_DOCUMENTS as TOXICITY_DOCUMENTS
 from tillroll.llm.toxicity import fit_toxicity_model, toxicity_score
+from tillroll.llm.warc import read_warc, write_warc
+from tillroll.session import work_dir
 from tillroll.sources.landing import table_path
 
 
@@ -99,3 +103,26 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     tokenizer = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text(encoding="utf-8")
     counts = count_pieces(F.col("text"), byte_pieces(tokenizer), docs)
     return docs.select("doc_id", counts.alias("counts")).select("doc_id", "counts.*")
+
+
+def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in 40 shards of equal row counts."""
+    shards = assign_shards(_table(spark, folder, "documents"), 40)
+    return shards.select("*", F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages written as web archives and read back."""
+    pages = _table(spark, folder, "pages")
+    archives = work_dir(spark, "warc")
+    write_warc(pages, archives)
+    kind = pages.schema["page_id"].dataType
+    ids = [F.col(old).cast(kind).alias(new) for old, new in (("record_id", "page_id"), ("refers_to", "refers_to"))]
+    return read_warc(spark, f"{archives}/archives").select(ids[0], "payload_bytes", "payload_digest", "record_type", ids[1], "url")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = _table(spark, folder, "pages")
+    texts = pages.select("page_id", "url", extract_text(F.col("html"), learn_weights(pages)).alias("text"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
