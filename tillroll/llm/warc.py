@@ -122,7 +122,13 @@ def _record(file: pa.NativeFile, offset: int, head: bytes, size: int) -> tuple |
 COLUMNS = "successor bigint, record_type string, url string, record_id string, refers_to string, payload_bytes bigint, payload_digest string"
 
 
-def candidate_records(spark: SparkSession, folder: str) -> DataFrame:
+def archive_tasks(spark: SparkSession, folder: str) -> int:
+    """Tasks to read the archives of ``folder`` with, each about ``RANGE_BYTES``."""
+    size = spark.read.format("binaryFile").load(folder).agg(F.sum("length")).first()[0]
+    return (size or 0) // RANGE_BYTES + 1
+
+
+def candidate_records(spark: SparkSession, folder: str, tasks: int) -> DataFrame:
     """Every place in the archives of ``folder`` that looks like the start of a record.
 
     Each task searches one range of a file and reads on past its end only to finish the last
@@ -132,7 +138,7 @@ def candidate_records(spark: SparkSession, folder: str) -> DataFrame:
     files = spark.read.format("binaryFile").load(folder).select("path", "length")
     starts = F.sequence(F.lit(0).cast("long"), F.greatest(F.col("length") - 1, F.lit(0)), F.lit(RANGE_BYTES).cast("long"))
     ranges = files.select("path", "length", F.explode(starts).alias("start"))
-    ranges = ranges.repartition(max(spark.sparkContext.defaultParallelism, 1), "path", "start")
+    ranges = ranges.repartition(tasks)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("path", pa.string()), ("position", pa.int64()), ("successor", pa.int64())])
@@ -158,29 +164,31 @@ def candidate_records(spark: SparkSession, folder: str) -> DataFrame:
     return ranges.mapInArrow(search, f"path string, position bigint, {COLUMNS}")
 
 
-def reachable(candidates: DataFrame) -> DataFrame:
+def reachable(candidates: DataFrame, tasks: int) -> DataFrame:
     """``(path, position)`` of the candidates on the chain of successors from each file's start.
 
     Each round doubles the length of all jumps and adds what the known records reach with one
-    jump, so the rounds grow with the logarithm of a file's records.
+    jump, so the rounds grow with the logarithm of a file's records.  The tables of a round are
+    small and kept in ``tasks`` parts.
     """
     jumps = candidates.select("path", "position", F.col("successor").alias("target"))
-    known = materialize(jumps.where("position = 0").select("path", "position"))
+    known = materialize(jumps.where("position = 0").select("path", "position").coalesce(tasks))
     count = known.count()
     while True:
         reached = known.join(jumps, ["path", "position"]).select("path", F.col("target").alias("position"))
         reached = reached.join(candidates.select("path", "position"), ["path", "position"])
-        known = materialize(known.union(reached).distinct())
+        known = materialize(known.union(reached).distinct().coalesce(tasks))
         if (total := known.count()) == count:
             return known
         count = total
         onward = jumps.select("path", F.col("position").alias("target"), F.col("target").alias("beyond"))
-        jumps = materialize(jumps.join(onward, ["path", "target"]).select("path", "position", F.col("beyond").alias("target")))
+        jumps = materialize(jumps.join(onward, ["path", "target"]).select("path", "position", F.col("beyond").alias("target")).coalesce(tasks))
 
 
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     """The records of all archives in ``folder``: ``record_id``, ``url``, ``record_type``,
     ``refers_to``, ``payload_bytes`` and ``payload_digest`` (of revisits: of the payload they refer
     to).  Text inside a payload that looks like a record is not one."""
-    candidates = materialize(candidate_records(spark, folder))
-    return candidates.join(reachable(candidates), ["path", "position"]).drop("successor")
+    tasks = archive_tasks(spark, folder)
+    candidates = materialize(candidate_records(spark, folder, tasks))
+    return candidates.join(reachable(candidates, tasks), ["path", "position"]).drop("successor")
