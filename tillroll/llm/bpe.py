@@ -16,9 +16,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
+from tokenizers import Regex, Tokenizer
+from tokenizers.pre_tokenizers import Split
 
 from tillroll.llm.words import MOST_WORDS, Numbering
 
@@ -138,9 +138,9 @@ class Encoder:
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
-        self.find_words = regex.compile(vocabulary.splits).findall
+        self.splitter = Split(Regex(vocabulary.splits), "removed", invert=True)
         self.find_latin = re.compile(LATIN_SPLIT).findall if vocabulary.splits == SPLIT else None
-        self.special = regex.compile("(" + "|".join(map(regex.escape, vocabulary.special)) + ")")
+        self.special = re.compile("(" + "|".join(map(re.escape, vocabulary.special)) + ")")
         self._forget()
 
     def _forget(self) -> None:
@@ -158,7 +158,7 @@ class Encoder:
             elif self.find_latin and not BEYOND_LATIN.search(part):  # lower case is all that changes
                 words += self.find_latin(part.lower())
             else:
-                words += self.find_words(self.vocabulary.normalizer.normalize_str(part))
+                words += [w for w, _ in self.splitter.pre_tokenize_str(self.vocabulary.normalizer.normalize_str(part))]
         return words
 
     def _learn(self) -> None:
