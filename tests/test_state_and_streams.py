@@ -1,6 +1,7 @@
 """Incremental and streaming jobs agree with their batch definitions, across split runs
 and restarts."""
 
+import datetime
 import os
 import tempfile
 import uuid
@@ -106,7 +107,7 @@ def landing_split(spark, small_dir):
 
 
 def _stream(spark, folder, schema):
-    return order_line_stream(spark, folder, "part-*.parquet", schema)
+    return order_line_stream(spark, folder, schema)
 
 
 def test_stream_restart_counts_each_line_once(spark, small_dir, landing_split):
@@ -141,6 +142,33 @@ def test_stream_sink_appends_each_line_once(spark, landing_split):
     assert out.groupBy("source_file", "line_number").count().where("count > 1").count() == 0
 
 
+def test_older_lines_that_land_later_are_kept(spark, landing_split):
+    folder, first, second, lines = landing_split
+    root = _store("late")
+    second.coalesce(1).write.mode("append").parquet(folder)
+    stream_jobs.landing_dedup(spark, _stream(spark, folder, lines.schema), root)
+    first.repartition(4).write.mode("append").parquet(folder)
+    stream = order_line_stream(spark, folder, lines.schema, files_per_trigger=1, tokens=False)
+    out = stream_jobs.landing_dedup(spark, stream, root)
+    assert out.count() == lines.dropDuplicates(["source_file", "line_number"]).count()
+
+
+def test_lines_of_one_load_time_do_not_cut_each_other_off(spark):
+    from tests.sample import ORDER_SCHEMA
+
+    # Made-up lines: the first two share a load time but land in different files.
+    noon, later = datetime.datetime(2024, 5, 1, 12), datetime.datetime(2024, 5, 2, 12)
+    days = [("2024-04-30", noon), ("2024-01-01", noon), ("2024-01-02", later), ("2024-04-20", later)]
+    folder, root = tempfile.mkdtemp(prefix="tillroll-landing-"), _store("cutoff")
+    for number, (day, loaded) in enumerate(days):
+        row = (str(number), "c", "p", "10", day, "completed", "f.csv", number, loaded)
+        lines = spark.createDataFrame([row], ORDER_SCHEMA)
+        lines.coalesce(1).write.mode("append").parquet(folder)
+        out = stream_jobs.late_cutoff_revenue(spark, _stream(spark, folder, lines.schema), root)
+    kept = {str(r.order_date) for r in out.collect()}
+    assert kept == {"2024-04-30", "2024-01-01", "2024-04-20"}
+
+
 def test_identity_clusters_settle_fast_on_long_chains(spark):
     from tests.sample import CUSTOMER_SCHEMA, landing
 
@@ -150,6 +178,6 @@ def test_identity_clusters_settle_fast_on_long_chains(spark):
         rows.append((f"c{i:03d}", "x", f"m{i}@example.com", "N", "2023-01-01"))
         rows.append((f"c{i:03d}", "x", f"m{i + 1}@example.com", "N", "2023-01-01"))
     lines = spark.createDataFrame(landing(rows, "chain.csv"), CUSTOMER_SCHEMA)
-    out = state.identity_clusters(lines, max_rounds=16).collect()
+    out = state.identity_clusters(lines).collect()
     assert len(out) == 300
     assert {(r.cluster_id, r.cluster_size) for r in out} == {("c000", 300)}

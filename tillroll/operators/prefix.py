@@ -22,10 +22,8 @@ def prefix_before(df: DataFrame, key: str, value: str, how: str = "sum", out: st
     agg = {"sum": F.sum, "max": F.max}[how]
     spark = df.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    ranged = df.repartitionByRange(parts, F.col(key).asc()).withColumn("_pid", F.spark_partition_id())
-    if spark.conf.get("spark.sql.exchange.reuse", "true").lower() != "true":
-        # Both branches below must see one partitioning; without exchange reuse, fix it.
-        ranged = materialize(ranged)
+    # Both branches below must see one partitioning, so it is fixed first.
+    ranged = materialize(df.repartitionByRange(parts, F.col(key).asc()).withColumn("_pid", F.spark_partition_id()))
     w = Window.partitionBy("_pid").orderBy(F.col(key).asc())
     local = ranged.withColumn("_local", agg(value).over(w.rowsBetween(Window.unboundedPreceding, -1))).withColumn(
         "_part", agg(value).over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))

@@ -22,10 +22,8 @@ def rows_below_histogram(hist: DataFrame, value: str, count_col: str = "_n", des
     spark = hist.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     order = F.col(value).desc() if descending else F.col(value).asc()
-    ranged = hist.repartitionByRange(parts, order).withColumn("_pid", F.spark_partition_id())
-    if spark.conf.get("spark.sql.exchange.reuse", "true").lower() != "true":
-        # Both branches below must see one partitioning; without exchange reuse, fix it.
-        ranged = materialize(ranged)
+    # Both branches below must see one partitioning, so it is fixed first.
+    ranged = materialize(hist.repartitionByRange(parts, order).withColumn("_pid", F.spark_partition_id()))
     local = Window.partitionBy("_pid").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     with_local = ranged.withColumn("_local", F.coalesce(F.sum(count_col).over(local), F.lit(0)))
     totals = ranged.groupBy("_pid").agg(F.sum(count_col).alias("_part"))

@@ -16,6 +16,7 @@ from tillroll.functions.numbers import parse_amount
 from tillroll.functions.status import normalize_status
 from tillroll.functions.text import normalize_email, strip_text
 from tillroll.operators.cleaning import LOAD_ORDER, CLEAN_ORDER_COLUMNS, drop_keyless_orders, fill_amounts
+from tillroll.operators.components import connected_components
 from tillroll.operators.medians import median_from_histogram
 from tillroll.session import materialize
 
@@ -167,43 +168,21 @@ def email_links(lines: DataFrame) -> DataFrame:
     )
 
 
-def identity_clusters(lines: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """Connected components of customer ids linked by a shared email.
+def identity_clusters(lines: DataFrame) -> DataFrame:
+    """Connected components of customer ids linked by a shared email; a cluster is named by its
+    smallest id.
 
-    Minimum-label propagation over the id-email bipartite graph with pointer jumping:
-    each round every email takes the smallest label of its ids, every id the smallest
-    label of its emails, and then the label of its label.  Labels only decrease and stay
-    inside the component, and jumping halves the remaining distance, so long chains of
-    shared emails settle in a logarithmic number of rounds.  Each round is a few
-    aggregates and joins, materialised to the checkpoint folder so lineage stays short;
-    the driver only reads whether any label changed.  Not settling within ``max_rounds``
-    is an error rather than a partial result.
+    Every id is linked to the smallest id of each of its emails, so an address shared by any
+    number of ids gives one link for each.
     """
     nodes = lines.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
     links = materialize(email_links(lines))
-    labels = materialize(nodes.select("customer_id", F.col("customer_id").alias("label")))
-    for _ in range(max_rounds):
-        per_email = links.join(labels, "customer_id").groupBy("email").agg(F.min("label").alias("_m"))
-        proposed = links.join(per_email, "email").groupBy("customer_id").agg(F.min("_m").alias("_m"))
-        spread = labels.join(proposed, "customer_id", "left").select(
-            "customer_id", F.least("label", F.coalesce("_m", "label")).alias("label")
-        )
-        parents = spread.select(F.col("customer_id").alias("label"), F.col("label").alias("_parent"))
-        jumped = spread.join(parents, "label", "left").select(
-            "customer_id", F.least("label", F.coalesce("_parent", "label")).alias("label")
-        )
-        compared = jumped.join(labels.withColumnRenamed("label", "_old"), "customer_id").select(
-            "customer_id", "label", (F.col("label") < F.col("_old")).alias("_changed")
-        )
-        compared = materialize(compared)
-        changed = compared.where(F.col("_changed")).limit(1).count()
-        labels = compared.drop("_changed")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"identity clusters did not settle within {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "label").select("customer_id", F.col("label").alias("cluster_id"), "cluster_size")
+    firsts = links.groupBy("email").agg(F.min("customer_id").alias("first"))
+    found = connected_components(links.join(firsts, "email").select("customer_id", "first"))
+    found = found.select(F.col("node").alias("customer_id"), F.col("component").alias("cluster_id"))
+    labels = nodes.join(found, "customer_id", "left").withColumn("cluster_id", F.coalesce("cluster_id", "customer_id"))
+    sizes = labels.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return labels.join(sizes, "cluster_id").select("customer_id", "cluster_id", "cluster_size")
 
 
 # ---------------------------------------------------------------------------------------

@@ -13,24 +13,23 @@ from tillroll.streaming import jobs
 from tillroll.streaming.sources import customer_line_stream, order_line_stream
 
 
-def _orders(spark: SparkSession, folder: str) -> DataFrame:
-    schema = spark.read.parquet(table_path(folder, ORDER_RECORDS)).schema
-    return order_line_stream(spark, folder, f"{ORDER_RECORDS}.parquet", schema)
+def _orders(spark: SparkSession, folder: str, tokens: bool = True) -> DataFrame:
+    path = table_path(folder, ORDER_RECORDS)
+    return order_line_stream(spark, path, spark.read.parquet(path).schema, tokens=tokens)
 
 
 def _customers(spark: SparkSession, folder: str) -> DataFrame:
-    schema = spark.read.parquet(table_path(folder, CUSTOMER_RECORDS)).schema
-    return customer_line_stream(spark, folder, f"{CUSTOMER_RECORDS}.parquet", schema)
+    path = table_path(folder, CUSTOMER_RECORDS)
+    return customer_line_stream(spark, path, spark.read.parquet(path).schema)
 
 
 def stream_landing_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    return jobs.landing_dedup(spark, _orders(spark, folder), work_dir(spark, "stream-dedup"))
+    return jobs.landing_dedup(spark, _orders(spark, folder, tokens=False), work_dir(spark, "stream-dedup"))
 
 
-STREAM_LANDING_DEDUP_SQL = q.with_ctes(
-    q.ORDER_TOKENS_CTE,
-    "SELECT DISTINCT order_id, customer_id, product, amount, order_date, status, source_file, line_number, loaded_at FROM order_tok",
-)
+STREAM_LANDING_DEDUP_SQL = """
+SELECT DISTINCT order_id, customer_id, product, amount, order_date, status, source_file, line_number, loaded_at FROM order_records
+"""
 
 
 def stream_clean_orders_sink(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,9 +2,9 @@
 
 All run with ``availableNow`` triggers by default (process what has landed, then stop),
 which suits scheduled runs; pass another trigger for a continuously running query.
-Order lines are de-duplicated on ``(source_file, line_number)`` with a watermark on
-``loaded_at``: copies of a line carry the same load time, so the state only has to
-remember keys for the watermark delay.
+Order lines are de-duplicated on ``(source_file, line_number)``.  The state remembers every
+key, because files may land in any order and a line must never be taken for late; it is
+spread over the cluster, and the RocksDB state store keeps it on disk.
 """
 
 from __future__ import annotations
@@ -22,7 +22,6 @@ from tillroll.operators.cleaning import CLEAN_ORDER_COLUMNS, LOAD_ORDER, normali
 from tillroll.operators.prefix import prefix_before
 from tillroll.sources.tables import TableStore
 
-DEDUP_DELAY = "7 days"
 LINE_KEY = ["source_file", "line_number"]
 
 
@@ -43,9 +42,9 @@ def _batch_committer(store: TableStore, build: Callable[[DataFrame, int], dict[s
     return commit
 
 
-def once_per_line(lines: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """Each (source_file, line_number) once, however often the loader delivered it."""
-    return lines.withWatermark("loaded_at", delay).dropDuplicatesWithinWatermark(LINE_KEY)
+def once_per_line(lines: DataFrame) -> DataFrame:
+    """Each (source_file, line_number) once, however often and however late it was delivered."""
+    return lines.dropDuplicates(LINE_KEY)
 
 
 def clean_line(lines: DataFrame) -> DataFrame:
@@ -147,27 +146,27 @@ def late_cutoff_revenue(spark: SparkSession, lines: DataFrame, root: str, days:
     """Daily revenue of counted lines, dropping a line whose order date is more than
     ``days`` before the latest order date of counted lines loaded strictly earlier.
 
-    Batches are taken to arrive in load order: each batch carries the previous batches'
-    latest order date forward, and within a batch the latest earlier date is a
-    distributed prefix maximum over load times.
+    Batches are taken to arrive in load order.  Each batch keeps the latest order date of each
+    of its load times; the latest earlier date of a line is a distributed prefix maximum over
+    these and the previous batches' load times, so lines of one load time never count against
+    each other, in whichever batches they arrive.
     """
     store = TableStore(spark, os.path.join(root, "table"))
 
     def build(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
         counted = counted_lines(batch)
-        carried = store.read_all("max_date")
-        carry = carried.agg(F.max("max_date")).scalar() if carried is not None else F.lit(None).cast("date")
-        per_time = counted.groupBy("loaded_at").agg(F.max("order_date").alias("_latest"))
-        before = prefix_before(per_time, "loaded_at", "_latest", "max", "_before").select("loaded_at", "_before")
-        decided = counted.join(before, "loaded_at").withColumn(
-            "_mark", F.date_sub(F.greatest(F.col("_before"), carry), days)
-        ).withColumn("_kept", F.col("_mark").isNull() | (F.col("order_date") >= F.col("_mark")))
+        per_time = counted.groupBy("loaded_at").agg(F.max("order_date").alias("latest"))
+        earlier = store.read_all("load_times")
+        times = per_time if earlier is None else per_time.unionByName(earlier).groupBy("loaded_at").agg(F.max("latest").alias("latest"))
+        before = prefix_before(times, "loaded_at", "latest", "max", "_before").select("loaded_at", "_before")
+        decided = counted.join(before, "loaded_at").withColumn("_mark", F.date_sub("_before", days))
+        decided = decided.withColumn("_kept", F.col("_mark").isNull() | (F.col("order_date") >= F.col("_mark")))
         daily = decided.groupBy("order_date").agg(
             F.coalesce(F.sum(F.when(F.col("_kept"), F.col("amount"))), F.lit(0.0)).alias("revenue"),
             F.count(F.when(F.col("_kept"), F.lit(1))).alias("kept_lines"),
             F.count(F.when(~F.col("_kept"), F.lit(1))).alias("dropped_lines"),
         )
-        return {"daily": daily, "max_date": counted.agg(F.max("order_date").alias("max_date"))}
+        return {"daily": daily, "load_times": per_time}
 
     writer = once_per_line(lines).writeStream.foreachBatch(_batch_committer(store, build))
     _run(writer, os.path.join(root, "_checkpoint"), trigger)
