@@ -2,7 +2,8 @@
 
 On a cluster, ``spark.checkpoint.dir`` names a folder every executor can reach; jobs
 that cut lineage or keep state write there.  A session without one (a local run or a
-test) gets a fresh temporary folder, set once on the session.
+test) gets a fresh folder, set once on the session: in the user's home on the default file
+system that the cluster shares, or a temporary one where that file system is the machine's own.
 """
 
 from __future__ import annotations
@@ -16,14 +17,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder, set from ``spark.checkpoint.dir`` or, when that is
-    unset, to a new local temporary folder."""
+    unset, to a new folder on the default file system."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
-        configured = tempfile.mkdtemp(prefix="tillroll-checkpoint-")
+        store = sc._jvm.org.apache.hadoop.fs.FileSystem.get(sc._jsc.hadoopConfiguration())
+        if store.getUri().getScheme() == "file":
+            configured = tempfile.mkdtemp(prefix="tillroll-checkpoint-")
+        else:
+            configured = f"{store.getHomeDirectory()}/tillroll-checkpoint-{uuid.uuid4().hex}"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 

@@ -13,6 +13,10 @@ def landing_stream(spark: SparkSession, path: str, schema, files_per_trigger: in
     reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(files_per_trigger))
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if store.getFileStatus(location).isFile():  # a stream reads folders only
+        return reader.option("pathGlobFilter", location.getName()).parquet(location.getParent().toString())
     return reader.parquet(path)
 
 
