@@ -13,7 +13,7 @@ from tillroll.llm.quality_rules import BUCKETS, quality_verdict, trusted_ratios
 TEXTS = [
     None, "", " \t\n", "one two\x0bthree\x0c four\r\n five six", "a b c d e f g h " * 3, "x " * 50, "same line\nsame line\n \n\nother",
     "#tag $5 <b> a|b %% & **", "é" * 30_000, " ".join(f"w{i}" for i in range(30)) + " " + " ".join(f"w{i}" for i in range(12)),
-]
+]
 
 
 def brute_force(text):
