@@ -64,6 +64,39 @@ def test_customer_history_merge_matches_full_history(spark, odd_dir):
     assert_same_rows(rows_of(again), rows_of(full))
 
 
+def test_customer_history_takes_lines_in_any_order(spark):
+    from tests.sample import CUSTOMER_SCHEMA
+
+    # Made-up lines of one customer: the address changes on day 5 and back on day 10.
+    def line(day, email):
+        return ("7", "Ann", email, "North", "2023-01-01", f"d{day}.csv", 1, datetime.datetime(2024, 5, day))
+
+    root = _store("any-order")
+    first = spark.createDataFrame([line(1, "a@x.org"), line(10, "a@x.org")], CUSTOMER_SCHEMA)
+    late = spark.createDataFrame([line(5, "b@x.org")], CUSTOMER_SCHEMA)
+    assert jobs.update_customer_history(spark, first, root).count() == 1
+    merged = jobs.update_customer_history(spark, late, root).orderBy("valid_from").collect()
+    assert [(r.valid_from.day, r.valid_to and r.valid_to.day, r.email, r.is_current) for r in merged] == [
+        (1, 5, "a@x.org", False),
+        (5, 10, "b@x.org", False),
+        (10, None, "a@x.org", True),
+    ]
+
+
+def test_checked_orders_hold_every_line_once(spark, odd_dir):
+    from tillroll.sources.tables import TableStore
+
+    orders, root = ShopTables(spark, odd_dir).orders, _store("checked")
+    jobs.clean_checked_orders(spark, orders, root)
+    store = TableStore(spark, root)
+    failed, passed = store.read("quarantine"), store.read("orders_clean")
+    assert failed.count() > 0 and passed.count() > 0
+    key = ["source_file", "line_number"]
+    both = failed.select(*key).unionByName(passed.select(*key))
+    assert_same_rows(rows_of(both), rows_of(orders.select(*key)))
+    assert passed.where("amount IS NULL OR order_date IS NULL").isEmpty()
+
+
 def test_identity_clusters_match_union_find(spark, odd_dir):
     t = ShopTables(spark, odd_dir)
     got = {r.customer_id: (r.cluster_id, r.cluster_size) for r in state.identity_clusters(t.customers).collect()}

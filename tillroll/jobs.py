@@ -143,21 +143,32 @@ def merge_order_state(spark: SparkSession, lines: DataFrame, store_root: str) ->
 
 
 def update_customer_history(spark: SparkSession, lines: DataFrame, store_root: str) -> DataFrame:
-    """Merge customer lines not merged before into the history table of ``store_root``,
-    closing replaced versions.  Returns the history after the merge."""
+    """Merge customer lines not merged before into the history table of ``store_root``.
+    Lines may arrive in any order.  Returns the history after the merge."""
     store = TableStore(spark, store_root)
-    keys = lines.select(*state.LINE_KEY)
+    new = state.contact_lines(lines)
     if store.current() is None:
         history = state.customer_history(lines)
-        delta = keys.distinct()
     else:
-        fresh = lines.join(store.read_all("merged_lines"), list(state.LINE_KEY), "left_anti")
-        history = state.merge_customer_history(store.read("history"), fresh)
-        delta = fresh.select(*state.LINE_KEY).distinct()
-    store.commit({"history": history.select(*state.HISTORY_COLUMNS), "merged_lines": delta})
+        merged = store.read_all("contact_lines")
+        new = new.join(merged, list(state.LINE_KEY), "left_anti")
+        history = state.merge_customer_history(store.read("history"), merged, new)
+    store.commit({"history": history.select(*state.HISTORY_COLUMNS), "contact_lines": new})
     return store.read("history")
 
 
+def clean_checked_orders(spark: SparkSession, orders: DataFrame, store_root: str) -> DataFrame:
+    """Commit order lines that fail a check to the table ``quarantine``, with the reasons, and
+    the cleaned other lines to ``orders_clean``.  Returns the quarantined lines.
+
+    Every line is in one of the two tables, as often as it was delivered.
+    """
+    store = TableStore(spark, store_root)
+    failed, passed = quality.split_order_lines(orders)
+    store.commit({"quarantine": failed, "orders_clean": clean_orders(passed)})
+    return store.read("quarantine")
+
+
 def incremental_clean_orders(spark: SparkSession, lines: DataFrame, store_root: str) -> DataFrame:
     """Clean only landing files not processed by an earlier committed run, then return the
     clean orders of every processed line, amounts filled from medians over all of them.

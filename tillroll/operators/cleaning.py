@@ -120,14 +120,14 @@ def fill_amounts(
 ) -> DataFrame:
     """Fill null amounts with the product's median, then with ``global_median``.
 
-    The per-product table has one row per product, so the left join never repeats rows;
-    Spark broadcasts it when small and adaptive execution splits a hot product otherwise.
+    Only rows without an amount look up a median, so a best-selling product's other rows
+    never move.  The per-product table has one row per product: the left join repeats none.
     """
     med = per_product.select(F.col(product).alias("_fill_product"), F.col("median_amount").alias("_fill"))
-    joined = parsed.join(med, parsed[product] == med["_fill_product"], "left")
-    return joined.withColumn(
-        "amount", F.coalesce(F.col("amount"), F.col("_fill"), global_median)
-    ).drop("_fill_product", "_fill")
+    missing = parsed.where(F.col("amount").isNull())
+    filled = missing.join(med, missing[product] == med["_fill_product"], "left")
+    filled = filled.withColumn("amount", F.coalesce(F.col("_fill"), global_median)).select(*parsed.columns)
+    return parsed.where(F.col("amount").isNotNull()).unionByName(filled)
 
 
 def blank_to_null(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -157,6 +157,7 @@ def clean_orders(
     default_status: str = DEFAULT_STATUS,
     blank_as_null: bool = False,
     drop_repeated_header: bool = False,
+    fill: bool = True,
 ) -> DataFrame:
     """Clean order lines.
 
@@ -167,14 +168,15 @@ def clean_orders(
 
     Options: ``blank_as_null`` treats white-space-only values as missing (so a blank
     customer id no longer keeps a keyless order); ``drop_repeated_header`` drops header
-    lines repeated inside files instead of keeping them as data.
+    lines repeated inside files instead of keeping them as data; ``fill=False`` leaves
+    missing amounts null, which saves two passes where amounts are not used.
     """
     if blank_as_null:
         orders = blank_to_null(orders, ORDER_DATA_COLUMNS)
     if drop_repeated_header:
         orders = drop_header_lines(orders, ORDER_DATA_COLUMNS)
     out = parsed_orders(orders)
-    if "amount" in out.columns:
+    if fill and "amount" in out.columns:
         per_product, global_row = amount_fills(out)
         out = fill_amounts(out, per_product, global_row.select("median_amount").scalar())
     if "status" in out.columns:
@@ -191,14 +193,14 @@ def clean_orders(
 def inferred_signup_layout(df: DataFrame, date_col: str = "signup_date", layouts=SIGNUP_DATE_LAYOUTS) -> Column:
     """Scalar column: the layout index of the first non-null date in load order.
 
-    Null when that first value fits no layout.  One global aggregate (``min_by``) whose
-    partial results are combined per partition before the single final row.
+    Null when that first value fits no layout.  One global aggregate (``min_by``) finds the
+    value; only that one value is tried against the layouts.
     """
     order_key = F.struct(*[F.col(c) for c in LOAD_ORDER if c in df.columns])
     first = df.where(F.col(date_col).isNotNull()).agg(
-        F.min_by(first_fitting_layout(date_col, layouts), order_key).alias("layout")
+        F.min_by(date_col, order_key).alias(date_col)
     )
-    return first.scalar()
+    return first.select(first_fitting_layout(date_col, layouts).alias("layout")).scalar()
 
 
 def parse_signup_dates(

@@ -56,30 +56,43 @@ def is_churned(last_date: Column, anchor: Column, days: int = CHURN_DAYS) -> Col
     return F.coalesce(~active, F.lit(True))
 
 
-def customer_spend(enriched: DataFrame) -> DataFrame:
-    """Completed spend per (customer_id, name, region), none of them null."""
-    return (
-        completed_orders(enriched)
-        .where(F.col("customer_id").isNotNull() & F.col("name").isNotNull() & F.col("region").isNotNull())
-        .groupBy("customer_id", "name", "region")
-        .agg(_sum0("amount").alias("total_spend"), F.count(F.lit(1)).alias("completed_rows"))
-    )
+def _spend(orders: DataFrame, customers: DataFrame | None) -> DataFrame:
+    done = completed_orders(orders).where(F.col("customer_id").isNotNull())
+    figures = [
+        _sum0("amount").alias("total_spend"),
+        F.count(F.lit(1)).alias("completed_rows"),
+        F.max("order_date").alias("_last"),
+    ]
+    named = F.col("name").isNotNull() & F.col("region").isNotNull()
+    if customers is None:
+        return done.where(named).groupBy("customer_id", "name", "region").agg(*figures)
+    totals = done.groupBy("customer_id").agg(*figures)
+    known = customers.where(named).select("customer_id", "name", "region")
+    return known.join(totals, "customer_id")
+
+
+def customer_spend(orders: DataFrame, customers: DataFrame | None = None) -> DataFrame:
+    """Completed spend per (customer_id, name, region), none of them null.
+
+    ``orders`` are enriched orders; or, with ``customers`` (one row per id) given, orders
+    without customer details.  These are summed per id first, so one row for each customer
+    meets the customer table instead of every order line.
+    """
+    return _spend(orders, customers).drop("_last")
 
 
-def top_customers(enriched: DataFrame, k: int = 10, days: int = CHURN_DAYS, as_of=None) -> DataFrame:
+def top_customers(
+    orders: DataFrame, k: int = 10, days: int = CHURN_DAYS, as_of=None, customers: DataFrame | None = None
+) -> DataFrame:
     """The k customers with the highest completed spend, ties to the lower customer_id,
-    with a churn flag.
+    with a churn flag.  ``orders`` and ``customers`` are as in ``customer_spend``.
 
     Customers come from a one-row-per-id table, so every completed row of an id in a
     spend group carries the same name and region: the group's latest order date is the
     id's latest completed date.  One aggregate, a bounded top-k and a scalar anchor.
     """
-    completed = completed_orders(enriched)
-    spend = (
-        completed.where(F.col("customer_id").isNotNull() & F.col("name").isNotNull() & F.col("region").isNotNull())
-        .groupBy("customer_id", "name", "region")
-        .agg(_sum0("amount").alias("total_spend"), F.max("order_date").alias("_last"))
-    )
+    completed = completed_orders(orders)
+    spend = _spend(orders, customers).drop("completed_rows")
     # Sort and limit stay adjacent so Spark keeps k rows per task (TakeOrderedAndProject);
     # the anchor is attached above the ranking window, where it cannot be pushed between.
     top = spend.orderBy(F.col("total_spend").desc(), F.col("customer_id").asc()).limit(k)

@@ -95,7 +95,8 @@ def merge_current_orders(current: DataFrame | None, merged_lines: DataFrame | No
 HISTORY_COLUMNS = ("customer_id", "valid_from", "valid_to", "name", "email", "region", "is_current")
 
 
-def _contact(lines: DataFrame) -> DataFrame:
+def contact_lines(lines: DataFrame) -> DataFrame:
+    """Contact details of every line with a customer id, cleaned, with the line's load order."""
     return lines.where(F.col("customer_id").isNotNull()).select(
         "customer_id",
         strip_text("name").alias("name"),
@@ -126,30 +127,20 @@ def _versions(rows: DataFrame) -> DataFrame:
 
 def customer_history(lines: DataFrame) -> DataFrame:
     """Validity intervals of each customer's (name, email, region) by load time."""
-    return _versions(_contact(lines))
+    return _versions(contact_lines(lines))
 
 
-def merge_customer_history(history: DataFrame, lines: DataFrame) -> DataFrame:
-    """Add lines loaded after the history's last load to it, closing replaced versions.
+def merge_customer_history(history: DataFrame, merged: DataFrame, new: DataFrame) -> DataFrame:
+    """Add new contact lines to the history, in whatever order lines arrive.
 
-    Customers without new lines keep their rows untouched; for the others the open
-    version is replayed together with the new lines.
+    ``merged`` holds the contact lines merged before.  Customers without new lines keep
+    their rows untouched; the others' versions are built again from all their lines, so a
+    line loaded earlier than known ones splits or moves the versions around it.
     """
-    new = _contact(lines)
     touched = new.select("customer_id").distinct()
     untouched = history.join(touched, "customer_id", "left_anti")
-    closed = history.join(touched, "customer_id", "left_semi").where(~F.col("is_current"))
-    open_rows = history.join(touched, "customer_id", "left_semi").where(F.col("is_current")).select(
-        "customer_id",
-        "name",
-        "email",
-        "region",
-        F.col("valid_from").alias("loaded_at"),
-        F.lit("").alias("source_file"),
-        F.lit(0).cast("long").alias("line_number"),
-    )
-    replay = _versions(open_rows.unionByName(new))
-    return untouched.unionByName(closed).unionByName(replay.select(*HISTORY_COLUMNS))
+    replay = _versions(merged.join(touched, "customer_id", "left_semi").unionByName(new))
+    return untouched.unionByName(replay.select(*HISTORY_COLUMNS))
 
 
 # ---------------------------------------------------------------------------------------

@@ -75,7 +75,7 @@ FROM clean_orders WHERE status = 'completed' AND customer_id IS NOT NULL GROUP B
 
 def signup_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     t = ShopTables(spark, folder)
-    return analytics.signup_cohort_retention(t.clean_orders, t.clean_customers)
+    return analytics.signup_cohort_retention(t.unfilled_orders, t.clean_customers)
 
 
 SIGNUP_COHORT_RETENTION_SQL = q.with_ctes(
@@ -175,7 +175,7 @@ SELECT category, rank, product_id, product_name, revenue FROM k WHERE rank <= 5"
 
 
 def days_between_orders(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.days_between_orders(ShopTables(spark, folder).clean_orders)
+    return analytics.days_between_orders(ShopTables(spark, folder).unfilled_orders)
 
 
 DAYS_BETWEEN_ORDERS_SQL = q.with_ctes(
@@ -189,7 +189,7 @@ FROM g GROUP BY 1 HAVING count(*) >= 2""",
 
 
 def second_purchase_rate(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.second_purchase_rate(ShopTables(spark, folder).clean_orders)
+    return analytics.second_purchase_rate(ShopTables(spark, folder).unfilled_orders)
 
 
 SECOND_PURCHASE_RATE_SQL = q.with_ctes(
@@ -205,7 +205,8 @@ FROM r GROUP BY 1""",
 
 
 def top_customers_by_region(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.top_customers_by_region(reports.customer_spend(ShopTables(spark, folder).enriched))
+    t = ShopTables(spark, folder)
+    return analytics.top_customers_by_region(reports.customer_spend(t.with_catalog, t.customers_reread))
 
 
 TOP_CUSTOMERS_BY_REGION_SQL = q.with_ctes(
@@ -219,7 +220,7 @@ SELECT region, rank, customer_id, name, total_spend FROM k WHERE rank <= 3""",
 
 def monthly_active_customers(spark: SparkSession, folder: str) -> DataFrame:
     t = ShopTables(spark, folder)
-    return analytics.monthly_active_customers(t.clean_orders, t.clean_customers)
+    return analytics.monthly_active_customers(t.unfilled_orders, t.clean_customers)
 
 
 MONTHLY_ACTIVE_CUSTOMERS_SQL = q.with_ctes(
@@ -264,7 +265,7 @@ FROM d LEFT JOIN p ON d.product = p.product_name GROUP BY d.product, d.order_yea
 
 def customer_reactivation(spark: SparkSession, folder: str) -> DataFrame:
     t = ShopTables(spark, folder)
-    return analytics.customer_reactivation(t.clean_orders, t.customers_reread, t.anchor)
+    return analytics.customer_reactivation(t.unfilled_orders, t.customers_reread, t.anchor)
 
 
 CUSTOMER_REACTIVATION_SQL = q.with_ctes(

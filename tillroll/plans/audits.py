@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.jobs import clean_checked_orders
 from tillroll.operators import quality
 from tillroll.operators.cleaning import parse_signup_dates
 from tillroll.plans import sql_common as q
 from tillroll.plans.inputs import ShopTables
+from tillroll.session import work_dir
 from tillroll.sources.landing import CUSTOMER_COLUMNS, ORDER_COLUMNS
 
 
@@ -200,7 +202,8 @@ DATE_LAYOUT_PROFILE_SQL = q.with_ctes(
 
 
 def order_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    failed, _ = quality.split_order_lines(ShopTables(spark, folder).orders)
+    """Order lines that fail a check; the job also cleans and stores the lines that pass."""
+    failed = clean_checked_orders(spark, ShopTables(spark, folder).orders, work_dir(spark, "checked-orders"))
     return failed.select("source_file", "line_number", "reasons")
 
 

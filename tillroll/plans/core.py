@@ -80,7 +80,7 @@ ENRICH_ORDERS_SQL = q.with_ctes(q.ENRICH_CTE, "SELECT * FROM enriched")
 
 def join_audit(spark: SparkSession, folder: str) -> DataFrame:
     t = ShopTables(spark, folder)
-    return joins.join_audit(t.clean_orders, t.clean_customers, t.catalog)
+    return joins.join_audit(t.unfilled_orders, t.clean_customers, t.catalog)
 
 
 JOIN_AUDIT_SQL = q.with_ctes(
@@ -93,7 +93,7 @@ JOIN_AUDIT_SQL = q.with_ctes(
 
 def unmatched_orders(spark: SparkSession, folder: str) -> DataFrame:
     t = ShopTables(spark, folder)
-    return joins.unmatched_orders(t.clean_orders, t.clean_customers, t.catalog)
+    return joins.unmatched_orders(t.unfilled_orders, t.clean_customers, t.catalog)
 
 
 UNMATCHED_ORDERS_SQL = q.with_ctes(
@@ -120,7 +120,7 @@ WHERE order_year_month IS NOT NULL GROUP BY 1 ORDER BY 1""",
 
 def top_customers(spark: SparkSession, folder: str) -> DataFrame:
     t = ShopTables(spark, folder)
-    return reports.top_customers(t.enriched, as_of=t.anchor)
+    return reports.top_customers(t.with_catalog, as_of=t.anchor, customers=t.customers_reread)
 
 
 _ANCHOR = "(SELECT max(order_date) FROM completed)"
@@ -183,7 +183,7 @@ FROM clean_orders WHERE status = 'completed'""",
 
 def customer_churn_flags(spark: SparkSession, folder: str) -> DataFrame:
     t = ShopTables(spark, folder)
-    return reports.customer_churn_flags(t.clean_orders, t.customers_reread, as_of=t.anchor)
+    return reports.customer_churn_flags(t.unfilled_orders, t.customers_reread, as_of=t.anchor)
 
 
 CUSTOMER_CHURN_FLAGS_SQL = q.with_ctes(
@@ -196,7 +196,8 @@ FROM cc LEFT JOIN last ON cc.customer_id = last.customer_id WHERE cc.customer_id
 
 
 def customer_spend(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.customer_spend(ShopTables(spark, folder).enriched)
+    t = ShopTables(spark, folder)
+    return reports.customer_spend(t.with_catalog, t.customers_reread)
 
 
 CUSTOMER_SPEND_SQL = q.with_ctes(
@@ -208,7 +209,7 @@ FROM completed WHERE customer_id IS NOT NULL AND name IS NOT NULL AND region IS
 
 def active_customers(spark: SparkSession, folder: str) -> DataFrame:
     t = ShopTables(spark, folder)
-    return reports.active_customers(t.clean_orders, as_of=t.anchor)
+    return reports.active_customers(t.unfilled_orders, as_of=t.anchor)
 
 
 ACTIVE_CUSTOMERS_SQL = q.with_ctes(
@@ -220,7 +221,7 @@ AND order_date BETWEEN {_ANCHOR} - INTERVAL 90 DAY AND {_ANCHOR}""",
 
 def churn_rate_by_region(spark: SparkSession, folder: str) -> DataFrame:
     t = ShopTables(spark, folder)
-    flags = reports.customer_churn_flags(t.clean_orders, t.customers_reread, as_of=t.anchor)
+    flags = reports.customer_churn_flags(t.unfilled_orders, t.customers_reread, as_of=t.anchor)
     return reports.churn_rate_by_region(flags, t.customers_reread)
 
 

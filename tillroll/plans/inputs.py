@@ -64,6 +64,11 @@ class ShopTables:
     def clean_orders(self) -> DataFrame:
         return clean_orders(self.orders)
 
+    @cached_property
+    def unfilled_orders(self) -> DataFrame:
+        """Clean orders whose missing amounts stay null, for measures that use no amount."""
+        return clean_orders(self.orders, fill=False)
+
     @cached_property
     def clean_customers(self) -> DataFrame:
         return clean_customers(self.customers)

@@ -41,12 +41,12 @@ WHERE coalesce(contains(lower(name), lower('{SEARCH_TERM}')), false) OR coalesce
 
 def sort_top_customers(spark: SparkSession, folder: str, sort_key: str = SORT_KEY, ascending: bool = SORT_ASCENDING) -> DataFrame:
     t = ShopTables(spark, folder)
-    return views.sort_rows(reports.top_customers(t.enriched, as_of=t.anchor), sort_key, ascending)
+    return views.sort_rows(reports.top_customers(t.with_catalog, as_of=t.anchor, customers=t.customers_reread), sort_key, ascending)
 
 
 def top_customers_display(spark: SparkSession, folder: str) -> DataFrame:
     t = ShopTables(spark, folder)
-    return views.display_top_customers(reports.top_customers(t.enriched, as_of=t.anchor))
+    return views.display_top_customers(reports.top_customers(t.with_catalog, as_of=t.anchor, customers=t.customers_reread))
 
 
 def chart_series(spark: SparkSession, folder: str) -> DataFrame:
