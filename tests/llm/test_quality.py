@@ -38,6 +38,18 @@ def test_without_trusted_documents_only_base_rules_decide(documents):
     assert set(trusted_ratios(documents(TEXTS), documents([]))) == {0.0}
 
 
+def test_ratio_reads_whole_words_and_their_order(documents):
+    """Made-up junk: marks before, inside and behind words, and short runs of one word."""
+    words = [a + b + c for a in ("ba", "lo", "mi") for b in ("ren", "sta", "tul") for c in ("do", "ka", "ne")]
+    clean = [" ".join(words[(i * k) % 27] for k in range(1, 27)) for i in (1, 2, 4, 5, 7, 8, 10, 11)]
+    marked = [" ".join(f(w) for w in clean[0].split()) for f in ("%%%{}".format, "{}%%%".format, lambda w: f"{w[:3]}%%%{w[3:]}")]
+    runs = " ".join(f"{w} " * 5 for w in words)
+    docs = documents([*clean, *marked, runs])
+    ratios = trusted_ratios(docs, docs.where(f"doc_id < {len(clean)}"))
+    kept = docs.select("doc_id", quality_verdict(F.col("text"), ratios).alias("v")).where("v.kept").collect()
+    assert {r.doc_id for r in kept} == set(range(len(clean)))
+
+
 @pytest.mark.parametrize(("scores", "label", "least"), [("quality_scores", "quality", 0.97), ("toxicity_scores", "toxic", 0.93)])
 def test_held_out_accuracy(spark, scores, label, least):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
