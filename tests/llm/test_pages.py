@@ -36,6 +36,12 @@ def test_main_text_leaves_out_what_is_no_article():
     assert main_text(PAGE, WEIGHTS) == "Fish & chips\nFirst bold é line\nSecond."
 
 
+def test_a_long_menu_inside_an_article_does_not_split_it():
+    menu = "".join(f'<li><a href="#{i}">Part {i}</a></li>' for i in range(40))
+    page = f"<article><h1>Fish</h1><p>A short lead.</p><nav><ul>{menu}</ul></nav><p>{'word ' * 50}</p></article>"
+    assert main_text(page, WEIGHTS) == "Fish\nA short lead.\n" + " ".join(["word"] * 50)
+
+
 def test_pages_without_text():
     assert [main_text(p, WEIGHTS) for p in (None, "", "<p></p>", "<!-- x", "<nav>a b</nav>")] == [""] * 5
     assert main_text("just <text", WEIGHTS) == "just <text"

@@ -3,8 +3,8 @@
 A page is a sequence of words, which score positive, and tags, which score negative by how
 rarely pages have them inside their article; the weights are learned from pages that mark
 their article.  One linear scan finds the contiguous run with the highest sum.  Text of
-elements that are never article text, such as menus or forms, counts as nothing, also inside
-the run.
+elements that are never article text, such as menus or forms, counts as nothing, as do the tags
+in them, so a run goes on behind them.
 """
 
 from __future__ import annotations
@@ -40,6 +40,8 @@ ASIDE_NAME = re.compile(
 )
 HIDDEN = re.compile(r"\shidden(?=[\s=/]|$)|display\s*:\s*none", re.IGNORECASE)
 ARTICLE = {"article", "main"}
+#: Comes before the name of an element that is left out with all it holds.
+SKIPPED = "/"
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 INLINE = {
     *("a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd"),
@@ -48,8 +50,8 @@ INLINE = {
 
 
 def parts(page: str) -> Iterator[tuple[str, str, bool]]:
-    """Tags ``(name, "", in_article)`` and texts ``("", text, in_article)`` in page order, without
-    the text of elements that are no article text.
+    """Tags ``(name, "", in_article)`` and texts ``("", text, in_article)`` in page order.  An
+    element that is no article text is a single tag, its name marked by ``SKIPPED``.
 
     An element that is left open ends with the one around it at the latest, and an article
     starts anew wherever it begins.
@@ -71,10 +73,13 @@ def parts(page: str) -> Iterator[tuple[str, str, bool]]:
             if name == aside:
                 depth += -1 if closing else 1
                 aside = aside if depth else ""
+            continue
         elif not closing and name not in VOID and not attributes.endswith("/"):
             header = name == "header" and not article
             if name in ASIDE or header or (attributes and (ASIDE_NAME.search(attributes) or HIDDEN.search(attributes))):
                 aside, depth = (name, 1) if name not in ("body", "html") else ("", 0)
+            if aside:
+                name = SKIPPED + name
         yield name, "", article > 0
 
 
@@ -82,6 +87,8 @@ def count_tags(page: str) -> Counter:
     """How often a page has each tag, and words as ``""``, inside and outside its article."""
     counts: Counter = Counter()
     for name, text, inside in parts(page):
+        if name.startswith(SKIPPED):
+            continue
         counts[name, inside] += len(text.split()) if not name else 1
     return counts
 
@@ -127,11 +134,11 @@ def main_text(page: str | None, weights: dict[str, float]) -> str:
             pieces.append(text)
             scores.append((weights[""] * len(text.split()), len(blocks)))
             continue
-        if name not in INLINE:
+        if name.removeprefix(SKIPPED) not in INLINE:
             close()
         elif name == "br":
             pieces.append(" ")
-        scores.append((weights.get(name, -0.5), -1))
+        scores.append((0.0 if name.startswith(SKIPPED) else weights.get(name, -0.5), -1))
     close()
 
     best = total = 0.0
