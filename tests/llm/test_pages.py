@@ -25,6 +25,15 @@ def test_archives_return_what_was_written(spark, tmp_path):
         assert (row.record_type, row.refers_to) == (("response", None) if first == number else ("revisit", str(first)))
 
 
+def test_records_with_very_long_urls_are_read_back(spark, tmp_path):
+    urls = [f"http://example.org/{'a' * size}" for size in (5, 16_000, 16_384, 100_000, 5)]
+    folder = f"{tmp_path}/{uuid.uuid4().hex}"
+    rows = [(i, url, f"page {i}") for i, url in enumerate(urls)]
+    write_warc(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1), folder)
+    found = {int(r.record_id): r.url for r in read_warc(spark, f"{folder}/archives").collect()}
+    assert found == dict(enumerate(urls))
+
+
 WEIGHTS = {"": 2.0, "nav": -3.0, "ul": -3.0, "li": -3.0, "a": -1.0, "div": -1.0, "p": -0.1, "h1": -0.1}
 PAGE = """<html><head><title>t</title><script>var a="<p>no</p>"</script></head><body><header>Site name</header>
 <nav><ul><li><a href="/">Home</a></ul></nav><div class="cookie-notice">We use cookies</div>

@@ -25,7 +25,7 @@ END = "\r\n\r\n"
 RECORDS_PER_ARCHIVE = 10_000
 #: Bytes of an archive that one task searches for records.
 RANGE_BYTES = 8 << 20
-#: Longest record header; a candidate whose header does not end within it is no record.
+#: Bytes of a record header that are read at once.
 HEADER_BYTES = 16 << 10
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -97,9 +97,25 @@ def _header(block: bytes) -> dict[str, str] | None:
     return {name.strip().lower(): value.strip() for name, _, value in fields} | {"": str(len(head) + len(end))}
 
 
+def _read_header(file: pa.NativeFile, start: int, end: int, head: bytes = b"") -> dict[str, str] | None:
+    """Fields of the header at ``start``, of any length up to ``end``; ``head`` is what is known of it.
+
+    Each piece is as long as all before it, so a long header is searched in linear time.
+    """
+    head = bytearray(head)
+    searched = 0
+    while head.find(END.encode(), searched) < 0:
+        searched = max(0, len(head) - len(END) + 1)
+        at = start + len(head)
+        if at >= end:
+            return None
+        head += file.read_at(min(max(HEADER_BYTES, len(head)), end - at), at)
+    return _header(bytes(head))
+
+
 def _record(file: pa.NativeFile, offset: int, head: bytes, size: int) -> tuple | None:
     """What a candidate at ``offset`` says of itself, if it could be a record."""
-    fields = _header(head)
+    fields = _read_header(file, offset, size, head)
     length = (fields or {}).get("content-length", "")
     if not length.isdecimal() or "warc-type" not in fields:
         return None
@@ -107,7 +123,7 @@ def _record(file: pa.NativeFile, offset: int, head: bytes, size: int) -> tuple |
     successor = start + int(length) + len(END)
     if successor > size:
         return None
-    http = _header(file.read_at(min(int(length), HEADER_BYTES), start)) or {"": "0"}
+    http = _read_header(file, start, start + int(length)) or {"": "0"}
     begin, end = start + int(http[""]), start + int(length)
     revisit = fields["warc-type"] == "revisit"
     digest = hashlib.sha1()
