@@ -1,6 +1,6 @@
 import itertools
 
-from tillroll.llm.toxicity import LexiconAutomaton, quotation
+from tillroll.llm.toxicity import LexiconAutomaton, learn_lexicon, quotation
 
 
 def one_edit_apart(a, b):
@@ -29,3 +29,15 @@ def test_quotations_are_told_from_abuse():
     said = 'he said "you fool" to them'
     assert quotation(said, said.index("fool"), said.index("fool") + 4) == 1.0
     assert quotation("you fool", 4, 8) == 0.0
+
+
+def test_rare_terms_are_learned_however_many_toxic_texts_there_are(spark):
+    """Made-up insults, each in a few texts of many, and one that is only in copies of a text."""
+    insults = [a + b for a in ("zor", "qui", "vax", "jup", "kel", "wim") for b in ("bag", "dop", "fex", "gul", "nit")]
+    toxic = [f"they w{k} {term} here {k}" for term in insults for k in range(10)]
+    copied = " ".join(f"c{k} onlycopied" for k in range(20))
+    rows = [(i, 1, t) for i, t in enumerate([*toxic, *[copied] * 20])]
+    rows += [(-i - 1, 0, f"they w{i % 10} here {i}") for i in range(1000)]
+    terms = learn_lexicon(spark.createDataFrame(rows, "doc_id long, label int, text string").coalesce(2))
+    assert set(insults) <= set(terms)
+    assert "onlycopied" not in terms

@@ -27,11 +27,12 @@ SHORTEST_TERM = 4
 #: Lengths of the stems that stand for all words beginning with them, and their mark.
 STEMS = (4, 5, 6)
 STEM = "*"
-#: A term must follow this many different words in toxic documents, and this many for each
-#: toxic document, so that neither chance nor copies of one document make a term; and it must
-#: be this much commoner there than in others.
+#: A term must follow this many different words in toxic documents and occur in this many
+#: different toxic texts, so that neither chance nor copies of one document make a term; and it
+#: must be this much commoner there than in others.  None of these grows with the sample, so
+#: rare terms are learned once there are enough examples.
 FEWEST_CONTEXTS = 8
-CONTEXTS_PER_DOCUMENT = 0.12
+FEWEST_TEXTS = 6
 LEAST_LIFT = 20.0
 #: Terms from this length on may be misspelled by one letter.
 MISSPELLED_FROM = 5
@@ -160,18 +161,17 @@ def learn_lexicon(sample: DataFrame) -> list[str]:
     """Words and stems that mark toxic documents in ``(doc_id, label, text)`` rows."""
     found = F.regexp_extract_all(F.lower("text"), F.lit(r"(?U)\w+"), F.lit(0))
     after = F.arrays_zip(F.col("words").alias("word"), F.array_prepend("words", "").alias("before"))
-    pairs = sample.select("label", found.alias("words")).select("label", F.inline(after))
-    toxic, clean = F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)
-    contexts = F.count_distinct(F.when(F.col("label") == 1, F.col("before")))
-    seen = pairs.where(F.length("word") >= SHORTEST_TERM).groupBy("word")
-    seen = seen.agg(contexts.alias("contexts"), toxic.alias("toxic"), clean.alias("clean"))
+    pairs = sample.select("label", F.xxhash64("text").alias("copy"), found.alias("words")).select("label", "copy", F.inline(after))
     stems = [F.when(F.length("word") > n, F.concat(F.substring("word", 1, n), F.lit(STEM))) for n in STEMS]
-    terms = seen.select(F.explode(F.array_compact(F.array("word", *stems))).alias("term"), "contexts", "toxic", "clean")
-    terms = terms.groupBy("term").agg(*[F.sum(c).alias(c) for c in ("contexts", "toxic", "clean")])
+    terms = pairs.where(F.length("word") >= SHORTEST_TERM).withColumn("term", F.explode(F.array_compact(F.array("word", *stems))))
+    toxic, clean = F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)
+    contexts = F.count_distinct(F.when(F.col("label") == 1, F.xxhash64("word", "before")))
+    texts = F.count_distinct(F.when(F.col("label") == 1, F.col("copy")))
+    terms = terms.groupBy("term").agg(contexts.alias("contexts"), texts.alias("texts"), toxic.alias("toxic"), clean.alias("clean"))
     total = sample.agg(toxic, clean).first()
     lift = F.col("toxic") / max(total[0], 1) / ((F.col("clean") + 0.5) / max(total[1], 1))
-    fewest = max(FEWEST_CONTEXTS, CONTEXTS_PER_DOCUMENT * total[0])
-    kept = terms.where((F.col("contexts") >= fewest) & (lift >= LEAST_LIFT))
+    common = (F.col("contexts") >= FEWEST_CONTEXTS) & (F.col("texts") >= FEWEST_TEXTS)
+    kept = terms.where(common & (lift >= LEAST_LIFT))
     return [r.term for r in kept.orderBy(F.desc("contexts"), "term").limit(MOST_TERMS).collect()]
 
 
