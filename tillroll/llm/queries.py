@@ -5,12 +5,14 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.bpe import encode_documents
 from tillroll.llm.decontamination import find_leaks
 from tillroll.llm.extraction import extract_text, learn_weights
+from tillroll.llm.filter_audit import filter_interactions as audit_filters
+from tillroll.llm.licenses import find_licenses
 from tillroll.llm.near_duplicates import near_duplicate_classes
 from tillroll.llm.quality_model import TRAINING_DOCUMENTS, AttentionModel, fit_quality_model, quality_score
 from tillroll.llm.quality_rules import quality_verdict, trusted_ratios
@@ -126,3 +128,28 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     pages = _table(spark, folder, "pages")
     texts = pages.select("page_id", "url", extract_text(F.col("html"), learn_weights(pages)).alias("text"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licenses that every document names, by fixed phrases and by the wording of notices."""
+    found = find_licenses(_table(spark, folder, "documents"))
+    places, fixed = F.col("phrases.place"), F.col("phrases.label")
+
+    def listed(labels: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("phrases").cast("long").alias("n_base"),
+        F.array_min(places).alias("first_word"),
+        F.array_max(places).alias("last_word"),
+        listed(fixed).alias("base_labels"),
+        listed(F.concat(fixed, F.col("notices.label"))).alias("labels"),
+        F.when(F.size("phrases") > 0, 1.0).otherwise(F.coalesce(F.array_max("notices.containment"), F.lit(0.0))).alias("score"),
+    )
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five document filters remove in every order, for each language."""
+    return audit_filters(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
