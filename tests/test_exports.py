@@ -5,8 +5,11 @@ import json
 import os
 import tempfile
 
+import pytest
+from pyspark.sql import functions as F
+
 from tillroll import jobs
-from tillroll.sources.tables import TableStore
+from tillroll.sources.export import replace_exports
 
 
 def _frames(spark):
@@ -24,7 +27,7 @@ def test_csv_export_round_trip(spark):
     frames = _frames(spark)
     counts = {r.report: r.rows for r in jobs.export_reports_csv(spark, frames, root).collect()}
     assert counts == {"top_customers": 2, "monthly_revenue": 1}
-    folder = TableStore(spark, root).path("top_customers").replace("file:", "")
+    folder = os.path.join(root, "top_customers")
     text = open(glob.glob(os.path.join(folder, "part-*.csv"))[0], encoding="utf-8").read()
     assert text.startswith("rank,customer_id,name,region,total_spend,churned\n")
     assert '"Ann ""A"", Smith"' in text and ",True\n" in text and ",False\n" in text
@@ -42,3 +45,17 @@ def test_json_export_keeps_nulls(spark):
     assert [r.position for r in out] == [1, 2]
     assert records[1] == {"rank": 2, "customer_id": "8", "name": None, "region": "Süd", "total_spend": 3.0, "churned": False}
     assert records[0]["name"] == 'Ann "A", Smith' and records[0]["region"] == " North\n"
+
+
+def test_exports_are_replaced_in_place(spark):
+    root = tempfile.mkdtemp(prefix="export-")
+    frames = _frames(spark)
+    for report_frames, rows in ((frames, 2), ({**frames, "top_customers": frames["top_customers"].limit(1)}, 1)):
+        jobs.export_reports_csv(spark, report_frames, root)
+        assert sorted(n for n in os.listdir(root) if n[0] != "_") == ["monthly_revenue", "top_customers"]
+        assert spark.read.csv(f"{root}/top_customers", header=True, multiLine=True).count() == rows
+    failing = spark.range(3).select(F.raise_error(F.lit("stopped half-way")).cast("string").alias("x"))
+    with pytest.raises(Exception, match="stopped half-way"):
+        replace_exports(spark, root, {"monthly_revenue": spark.range(9), "top_customers": failing}, "csv", {})
+    assert spark.read.csv(f"{root}/monthly_revenue", header=True).columns == ["order_year_month", "total_revenue"]
+    assert spark.read.csv(f"{root}/top_customers", header=True, multiLine=True).count() == 1

@@ -6,13 +6,19 @@ commit its outputs to; see ``tillroll.sources.tables`` for the commit protocol.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import joins, quality, reports, state
 from tillroll.operators.cleaning import clean_customers, clean_orders, parse_signup_dates
-from tillroll.sources.export import CSV_OPTIONS, JSON_OPTIONS, csv_ready, json_records, read_csv_report
+from tillroll.session import materialize
+from tillroll.sources.delivered import read_delivered_csv
+from tillroll.sources.export import CSV_OPTIONS, JSON_OPTIONS, csv_ready, json_records, read_csv_report, replace_exports
+from tillroll.sources.landing import CATALOG_COLUMNS, CUSTOMER_COLUMNS, ORDER_COLUMNS
 from tillroll.sources.tables import TableStore
 
 CLEAN_TABLES = ("customers_clean", "orders_clean")
@@ -92,38 +98,93 @@ def revenue_refresh(
     return out
 
 
-def export_reports_csv(spark: SparkSession, report_frames: dict[str, DataFrame], store_root: str) -> DataFrame:
-    """Commit each report as a headered CSV folder (one file, rows in report order) and
-    return ``(report, rows)`` counted from the written files."""
-    store = TableStore(spark, store_root)
-    store.commit(
-        {n: csv_ready(df.orderBy(*REPORT_ORDER[n])).coalesce(1) for n, df in report_frames.items()},
-        fmt="csv",
-        options=CSV_OPTIONS,
-    )
-    out = None
+def export_reports_csv(spark: SparkSession, report_frames: dict[str, DataFrame], folder: str) -> DataFrame:
+    """Write each report as a headered CSV folder in ``folder`` (one file, rows in report order),
+    replacing the earlier one, and return ``(report, rows)`` counted from the written files."""
+    ready = {n: csv_ready(df.orderBy(*REPORT_ORDER[n])).coalesce(1) for n, df in report_frames.items()}
+    replace_exports(spark, folder, ready, "csv", CSV_OPTIONS)
+    counts = [
+        read_csv_report(spark, f"{folder}/{n}", df.schema).agg(F.lit(n).alias("report"), F.count(F.lit(1)).alias("rows"))
+        for n, df in report_frames.items()
+    ]
+    return reduce(DataFrame.unionByName, counts)
+
+
+def export_reports_json(spark: SparkSession, report_frames: dict[str, DataFrame], folder: str) -> DataFrame:
+    """Write each report as a folder of JSON records in ``folder`` (nulls kept), replacing the
+    earlier one, and return ``(report, position, record)`` in report order."""
+    ready = {n: df.orderBy(*REPORT_ORDER[n]).coalesce(1) for n, df in report_frames.items()}
+    replace_exports(spark, folder, ready, "json", JSON_OPTIONS)
+    records = []
     for n, df in report_frames.items():
-        back = read_csv_report(spark, store.path(n), df.schema)
-        c = back.agg(F.lit(n).alias("report"), F.count(F.lit(1)).alias("rows"))
-        out = c if out is None else out.unionByName(c)
-    return out
+        back = spark.read.schema(df.schema).json(f"{folder}/{n}")
+        records.append(json_records(back, REPORT_ORDER[n]).select(F.lit(n).alias("report"), "position", "record"))
+    return reduce(DataFrame.unionByName, records)
 
 
-def export_reports_json(spark: SparkSession, report_frames: dict[str, DataFrame], store_root: str) -> DataFrame:
-    """Commit each report as JSON records (nulls kept) and return ``(report, position,
-    record)`` in report order."""
-    store = TableStore(spark, store_root)
-    store.commit(
-        {n: df.orderBy(*REPORT_ORDER[n]).coalesce(1) for n, df in report_frames.items()},
-        fmt="json",
-        options=JSON_OPTIONS,
-    )
-    out = None
-    for n, df in report_frames.items():
-        back = spark.read.schema(df.schema).json(store.path(n))
-        recs = json_records(back, REPORT_ORDER[n]).select(F.lit(n).alias("report"), "position", "record")
-        out = recs if out is None else out.unionByName(recs)
-    return out
+# Per report: the column that labels its rows, and its figures.
+REPORT_FIGURES = {
+    "monthly_revenue": ("order_year_month", ["total_revenue"]),
+    "top_customers": ("customer_id", ["total_spend", "churned"]),
+    "category_performance": ("category", ["total_revenue", "average_order_value", "num_orders"]),
+    "regional_analysis": ("region", ["num_customers", "num_orders", "total_revenue", "avg_revenue_per_customer"]),
+}
+
+
+def report_figures(report: str, df: DataFrame) -> DataFrame:
+    """``(report, label, measure, value)``: every figure of a report in a row of its own."""
+    label, measures = REPORT_FIGURES[report]
+    figures = F.explode(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in measures]))
+    return df.select(F.lit(report).alias("report"), F.col(label).alias("label"), figures.alias("figure")).select("report", "label", "figure.*")
+
+
+def report_restatement(orders: DataFrame, customers: DataFrame, catalog: DataFrame, closed_at: str) -> DataFrame:
+    """``(report, label, measure, closed_value, current_value)``: every figure of the reports as it
+    was from the lines loaded before ``closed_at``, and as it is from all lines.
+
+    Medians, customer rows and the churn anchor come from each state's own lines.  A figure that
+    one state lacks is null there.
+    """
+
+    def figures(before: Column, value: str) -> DataFrame:
+        known = materialize(clean_customers(customers.where(before)))
+        enriched = joins.enrich_orders(clean_orders(orders.where(before)), known, catalog)
+        built = build_reports(materialize(enriched.select(*_REPORT_COLUMNS)), joins.reread(known))
+        rows = reduce(DataFrame.unionByName, [report_figures(n, df) for n, df in built.items()])
+        return rows.withColumnRenamed("value", value)
+
+    closed = figures(F.col("loaded_at") < F.lit(closed_at).cast("timestamp"), "closed_value")
+    return closed.join(figures(F.lit(True), "current_value"), ["report", "label", "measure"], "full")
+
+
+def csv_to_reports(
+    spark: SparkSession, orders: Sequence[str], customers: Sequence[str], products: Sequence[str], folder: str
+) -> DataFrame:
+    """The whole run from raw CSV files to reports.
+
+    ``orders``, ``customers`` and ``products`` are paths of headered CSV files or folders of them.
+    Writes ``customers_clean``, ``orders_clean`` and the four reports as headered CSV to their own
+    folders in ``folder``, replacing earlier ones, and returns the reports' figures as read back.
+    A missing file and a zero-byte file each raise their own error before anything is written.
+    """
+    order_lines = read_delivered_csv(spark, orders, ORDER_COLUMNS).drop("extra_columns")
+    customer_lines = read_delivered_csv(spark, customers, CUSTOMER_COLUMNS).drop("extra_columns")
+    raw_catalog = read_delivered_csv(spark, products, CATALOG_COLUMNS)
+    number, price = F.col("product_id").try_cast("long"), F.col("unit_price").try_cast("double")
+    catalog = raw_catalog.select(number.alias("product_id"), "product_name", "category", price.alias("unit_price"))
+
+    clean = {"customers_clean": clean_customers(customer_lines), "orders_clean": clean_orders(order_lines)}
+    replace_exports(spark, folder, {n: csv_ready(df) for n, df in clean.items()}, "csv", CSV_OPTIONS)
+    known, bought = (read_csv_report(spark, f"{folder}/{n}", df.schema) for n, df in clean.items())
+    enriched = joins.enrich_orders(bought, known, catalog, match_null_products=True).select(*_REPORT_COLUMNS)
+    enriched = enriched.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        built = build_reports(enriched, joins.reread(known))
+        export_reports_csv(spark, built, folder)
+    finally:
+        enriched.unpersist()
+    back = [report_figures(n, read_csv_report(spark, f"{folder}/{n}", df.schema)) for n, df in built.items()]
+    return reduce(DataFrame.unionByName, back)
 
 
 # ---------------------------------------------------------------------------------------

@@ -32,6 +32,9 @@ from tillroll.session import materialize
 # Load order of landing lines: when they were loaded, then file, then line.
 LOAD_ORDER = ("loaded_at", "source_file", "line_number")
 
+#: Most bytes of product medians that are sent to every task.
+MOST_SENT_BYTES = 64 << 20
+
 CLEAN_ORDER_COLUMNS = (
     "order_id",
     "customer_id",
@@ -120,14 +123,21 @@ def fill_amounts(
 ) -> DataFrame:
     """Fill null amounts with the product's median, then with ``global_median``.
 
-    Only rows without an amount look up a median, so a best-selling product's other rows
-    never move.  The per-product table has one row per product: the left join repeats none.
+    The medians have one row per product, so the left join repeats no order.  While they are
+    small, every task gets them all and no order moves.  Otherwise rows are dealt by product only
+    if they lack an amount; the others are spread evenly and match nothing.
     """
-    med = per_product.select(F.col(product).alias("_fill_product"), F.col("median_amount").alias("_fill"))
-    missing = parsed.where(F.col("amount").isNull())
-    filled = missing.join(med, missing[product] == med["_fill_product"], "left")
-    filled = filled.withColumn("amount", F.coalesce(F.col("_fill"), global_median)).select(*parsed.columns)
-    return parsed.where(F.col("amount").isNotNull()).unionByName(filled)
+    med = materialize(per_product.select(F.col(product).alias("_fill_product"), F.lit(0).cast("long").alias("_fill_spread"), F.col("median_amount").alias("_fill")))
+    size = med.agg(F.sum(F.octet_length("_fill_product") + 64)).first()[0] or 0
+    missing = F.col("amount").isNull()
+    if size <= MOST_SENT_BYTES:
+        rows, med, keys = parsed, F.broadcast(med), missing & (F.col(product) == F.col("_fill_product"))
+    else:
+        spread = F.when(missing, F.lit(0)).otherwise(F.xxhash64(*parsed.columns).bitwiseOR(F.lit(1)))
+        rows = parsed.withColumn("_spread", spread).withColumn("_wanted", F.when(missing, F.col(product)).otherwise(F.lit("")))
+        keys = (F.col("_wanted") == F.col("_fill_product")) & (F.col("_spread") == F.col("_fill_spread"))
+    filled = F.coalesce("amount", "_fill", global_median).alias("amount")
+    return rows.join(med, keys, "left").select(*[filled if c == "amount" else F.col(c) for c in parsed.columns])
 
 
 def blank_to_null(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.text import apply_null_tokens
+from tillroll.functions.text import apply_null_tokens, strip_text
+from tillroll.operators.reports import COMPLETED
 
 CUSTOMER_DETAILS = ("name", "email", "region", "signup_date", "is_valid_email")
 CATALOG_DETAILS = ("product_id", "product_name", "category", "unit_price")
@@ -43,21 +44,64 @@ def join_customers(orders: DataFrame, customers: DataFrame, match_nulls: bool =
     return orders.join(c, cond, "left").drop("_c_id")
 
 
-def join_catalog(orders: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Left join on product = product_name, exact; k catalog matches give k rows."""
+def join_catalog(orders: DataFrame, catalog: DataFrame, match_nulls: bool = False) -> DataFrame:
+    """Left join on product = product_name, exact; k catalog matches give k rows.  With
+    ``match_nulls``, an order without a product matches catalog rows without a name."""
     p = catalog.select(*CATALOG_DETAILS)
-    return orders.join(p, orders["product"] == p["product_name"], "left")
+    product, name = orders["product"], p["product_name"]
+    return orders.join(p, product.eqNullSafe(name) if match_nulls else product == name, "left")
 
 
-def enrich_orders(clean_orders: DataFrame, clean_customers: DataFrame, catalog: DataFrame) -> DataFrame:
+def enrich_orders(
+    clean_orders: DataFrame, clean_customers: DataFrame, catalog: DataFrame, match_null_products: bool = False
+) -> DataFrame:
     """Every cleaned order with its customer's and catalog row's details; no row dropped."""
     orders = reread(clean_orders).select(*ENRICHED_ORDER_COLUMNS)
     with_customer = join_customers(orders, reread(clean_customers))
-    return join_catalog(with_customer, catalog).select(
+    return join_catalog(with_customer, catalog, match_null_products).select(
         *ENRICHED_ORDER_COLUMNS, *CUSTOMER_DETAILS, *CATALOG_DETAILS
     )
 
 
+def enrich_orders_all_columns(clean_orders: DataFrame, clean_customers: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The rows of ``enrich_orders`` with every column that the three tables have.
+
+    Orders keep their names.  A customer column whose name is taken ends in ``_customer``, a
+    catalog column in ``_product``.  The customer's own ``customer_id`` is left out.
+    """
+    taken = set(clean_orders.columns)
+
+    def free(name: str, suffix: str) -> str:
+        while name in taken:
+            name += suffix
+        taken.add(name)
+        return name
+
+    known = [c for c in ("order_id", "customer_id", "product") if c in clean_orders.columns]
+    orders = apply_null_tokens(clean_orders, known)
+    details = apply_null_tokens(clean_customers, ["customer_id", *[c for c in ("name", "email", "region") if c in clean_customers.columns]])
+    of_customer = [F.col(c).alias(free(c, "_customer")) for c in details.columns if c != "customer_id"]
+    customers = details.select(F.col("customer_id").alias("_c_id"), *of_customer)
+    products = catalog.select(F.col("product_name").alias("_p_name"), *[F.col(c).alias(free(c, "_product")) for c in catalog.columns])
+    joined = orders.join(customers, orders["customer_id"].eqNullSafe(customers["_c_id"]), "left")
+    return joined.join(products, joined["product"] == products["_p_name"], "left").drop("_c_id", "_p_name")
+
+
+def product_name_repairs(clean_orders: DataFrame, catalog: DataFrame) -> DataFrame:
+    """``(product, candidates, order_rows, completed_revenue)`` for each ordered product text that
+    is not in the catalog: the catalog names that differ only by case or outer white space, how
+    many orders have the text, and the revenue that the category report lacks for it."""
+    amount = F.when(F.col("status") == COMPLETED, F.col("amount"))
+    texts = clean_orders.where(F.col("product").isNotNull()).groupBy("product").agg(
+        F.count(F.lit(1)).alias("order_rows"), F.coalesce(F.sum(amount), F.lit(0.0)).alias("completed_revenue")
+    )
+    missing = texts.join(catalog.select(F.col("product_name").alias("product")), "product", "left_anti")
+    names = catalog.where(F.col("product_name").isNotNull()).groupBy(F.lower(strip_text("product_name")).alias("folded"))
+    names = names.agg(F.array_sort(F.collect_set("product_name")).alias("candidates"))
+    found = missing.withColumn("folded", F.lower(strip_text("product"))).join(names, "folded", "left")
+    return found.select("product", F.coalesce("candidates", F.array().cast("array<string>")).alias("candidates"), "order_rows", "completed_revenue")
+
+
 def orders_with_catalog(clean_orders: DataFrame, catalog: DataFrame) -> DataFrame:
     """Enriched orders without the customer details.
 

@@ -216,3 +216,20 @@ def churn_rate_by_region(flags: DataFrame, customers: DataFrame) -> DataFrame:
         )
         .orderBy("region")
     )
+
+
+def churn_flag_history(orders: DataFrame, customers: DataFrame, days: int = CHURN_DAYS) -> DataFrame:
+    """``(month_end, customer_id, last_completed_date, churned)``: every customer's churn flag as it
+    was at the end of each month with a completed order.
+
+    Orders are reduced to a customer's latest date in each month.  That date is then carried
+    forward over the month ends.
+    """
+    done = completed_orders(orders).where(F.col("order_date").isNotNull())
+    month_ends = done.agg(F.collect_set(F.last_day("order_date"))).scalar()
+    ids = customers.where(F.col("customer_id").isNotNull()).select("customer_id", F.explode(month_ends).alias("month_end"))
+    latest = done.groupBy("customer_id", F.last_day("order_date").alias("month_end")).agg(F.max("order_date").alias("latest"))
+    so_far = Window.partitionBy("customer_id").orderBy("month_end")
+    history = ids.join(latest, ["customer_id", "month_end"], "left").withColumn("last_completed_date", F.max("latest").over(so_far))
+    churned = is_churned(F.col("last_completed_date"), F.col("month_end"), days)
+    return history.select("month_end", "customer_id", "last_completed_date", churned.alias("churned"))

@@ -66,6 +66,14 @@ def display_top_customers(top: DataFrame) -> DataFrame:
     ).orderBy("rank")
 
 
+def display_regions(regions: DataFrame) -> DataFrame:
+    """Regional analysis as display text: counts as plain digits, money with two decimals, 0 for
+    null."""
+    counts = [F.coalesce(F.col(c).cast("string"), F.lit("0")).alias(c) for c in ("num_customers", "num_orders")]
+    money = [F.coalesce(money_text(c), F.lit("0.00")).alias(c) for c in ("total_revenue", "avg_revenue_per_customer")]
+    return regions.select("region", *counts, *money)
+
+
 def chart_series(monthly: DataFrame, categories: DataFrame) -> DataFrame:
     """(series, position, label, value) for the month and category revenue charts."""
 

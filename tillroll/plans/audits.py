@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll import jobs
 from tillroll.jobs import clean_checked_orders
-from tillroll.operators import quality
+from tillroll.operators import joins, quality, reconciliation
 from tillroll.operators.cleaning import parse_signup_dates
+from tillroll.plans import core
 from tillroll.plans import sql_common as q
 from tillroll.plans.inputs import ShopTables
 from tillroll.session import work_dir
@@ -267,3 +269,55 @@ SELECT source_file, count(*) AS retry_lines, count(*) FILTER (WHERE found) AS ma
        count(*) FILTER (WHERE NOT found) AS new_lines
 FROM j GROUP BY 1""",
 )
+
+
+def product_name_repairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog names for ordered product texts that miss the catalog by case or white space."""
+    t = ShopTables(spark, folder)
+    return joins.product_name_repairs(t.clean_orders, t.catalog)
+
+
+PRODUCT_NAME_REPAIRS_SQL = q.with_ctes(
+    q.CLEAN_ORDERS_CTE,
+    f"""SELECT product,
+       coalesce((SELECT list_sort(list(DISTINCT product_name)) FROM product_catalog
+                 WHERE lower({q.strip('product_name')}) = lower({q.strip('o.product')})), []) AS candidates,
+       count(*) AS order_rows, coalesce(sum(amount) FILTER (WHERE status = 'completed'), 0.0) AS completed_revenue
+FROM clean_orders o WHERE product IS NOT NULL AND product NOT IN (SELECT product_name FROM product_catalog WHERE product_name IS NOT NULL)
+GROUP BY product""",
+)
+
+
+def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """What the monthly, category and regional reports add to and leave out of order revenue."""
+    t = ShopTables(spark, folder)
+    return reconciliation.revenue_reconciliation(t.clean_orders, t.clean_customers, t.catalog)
+
+
+def _reconciled(report: str, column: str) -> str:
+    return f"""SELECT '{report}' AS report, (SELECT coalesce(sum(amount), 0) FROM clean_orders WHERE status = 'completed') AS order_revenue,
+       coalesce(sum(amount), 0) - (SELECT coalesce(sum(amount), 0) FROM clean_orders WHERE status = 'completed') AS catalog_copies,
+       coalesce(sum(amount) FILTER (WHERE {column} IS NULL), 0) AS left_out, count(*) FILTER (WHERE {column} IS NULL) AS left_out_rows,
+       coalesce(sum(amount) FILTER (WHERE {column} IS NOT NULL), 0) AS report_revenue FROM completed"""
+
+
+REVENUE_RECONCILIATION_SQL = q.with_ctes(
+    q.ENRICH_CTE,
+    " UNION ALL ".join(
+        _reconciled(*r)
+        for r in (("monthly_revenue", "order_year_month"), ("category_performance", "category"), ("regional_analysis", "region"))
+    ),
+)
+
+CLOSED_AT = "2025-01-01T00:00:00Z"
+
+
+def report_restatement(spark: SparkSession, folder: str, closed_at: str = CLOSED_AT) -> DataFrame:
+    """How the reports' figures moved through lines loaded since the year-end close."""
+    t = ShopTables(spark, folder)
+    return jobs.report_restatement(t.orders, t.customers, t.catalog, closed_at)
+
+
+_CLOSED = ", ".join(f"{t} AS (SELECT * FROM main.{t} WHERE loaded_at < TIMESTAMPTZ '{CLOSED_AT}')" for t in ("order_records", "customer_records"))
+REPORT_RESTATEMENT_SQL = f"""SELECT report, label, measure, a.value AS closed_value, b.value AS current_value
+FROM (WITH {_CLOSED} {core.report_figures_sql()}) a FULL JOIN ({core.report_figures_sql()}) b USING (report, label, measure)"""

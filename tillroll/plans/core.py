@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.status import normalize_status
+from tillroll.jobs import REPORT_FIGURES
 from tillroll.operators import joins, reports
 from tillroll.operators.cleaning import amount_fills
 from tillroll.plans import sql_common as q
 from tillroll.plans.inputs import ShopTables
-from tillroll.sources.landing import ORDER_COLUMNS
+from tillroll.sources.landing import ORDER_COLUMNS, PRODUCT_CATALOG, table_path
 
 
 def null_tokens(spark: SparkSession, folder: str) -> DataFrame:
@@ -234,3 +235,49 @@ SELECT region, count(*) AS customers, count(*) FILTER (WHERE churned) AS churned
        count(*) FILTER (WHERE churned) / count(*) AS churn_rate
 FROM f WHERE region IS NOT NULL GROUP BY 1 ORDER BY 1""",
 )
+
+
+def churn_flag_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every customer's churn flag at each month end."""
+    t = ShopTables(spark, folder)
+    return reports.churn_flag_history(t.unfilled_orders, t.clean_customers)
+
+
+CHURN_FLAG_HISTORY_SQL = q.with_ctes(
+    f"{q.CLEAN_ORDERS_CTE},\n{q.CLEAN_CUSTOMERS_CTE}",
+    """, done AS (SELECT customer_id, order_date FROM clean_orders WHERE status = 'completed' AND order_date IS NOT NULL),
+ends AS (SELECT DISTINCT last_day(order_date) AS month_end FROM done),
+latest AS (SELECT e.month_end, c.customer_id, (SELECT max(order_date) FROM done d
+           WHERE d.customer_id = c.customer_id AND d.order_date <= e.month_end) AS d
+           FROM ends e, clean_customers c WHERE c.customer_id IS NOT NULL)
+SELECT month_end, customer_id, d AS last_completed_date, coalesce(d < month_end - INTERVAL 90 DAY, true) AS churned FROM latest""",
+)
+
+
+def enrich_orders_all_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Enriched orders with every column that the tables have."""
+    t = ShopTables(spark, folder)
+    catalog = spark.read.parquet(table_path(folder, PRODUCT_CATALOG))
+    return joins.enrich_orders_all_columns(t.clean_orders, t.clean_customers, catalog)
+
+
+ENRICH_ORDERS_ALL_COLUMNS_SQL = q.with_ctes(
+    q.ENRICH_CTE,
+    f"""SELECT {q.tok('o.order_id')} AS order_id, {q.tok('o.customer_id')} AS customer_id, {q.tok('o.product')} AS product, o.amount,
+       o.order_date, o.status, o.order_year_month, o.source_file, o.line_number, o.loaded_at,
+       {q.tok('c.name')} AS name, {q.tok('c.email')} AS email, {q.tok('c.region')} AS region, c.signup_date, c.is_valid_email,
+       c.source_file AS source_file_customer, c.line_number AS line_number_customer, c.loaded_at AS loaded_at_customer,
+       p.product_id, p.product_name, p.category, p.unit_price
+FROM clean_orders o LEFT JOIN clean_customers c ON {q.tok('o.customer_id')} IS NOT DISTINCT FROM {q.tok('c.customer_id')}
+     LEFT JOIN product_catalog p ON o.product = p.product_name""",
+)
+
+
+def report_figures_sql() -> str:
+    """SQL for every figure of the four reports in a row of its own."""
+    parts = []
+    for report, (label, measures) in REPORT_FIGURES.items():
+        sql = globals()[f"{report.upper()}_SQL"]
+        rows = [f"SELECT '{report}' AS report, {label} AS label, '{m}' AS measure, CAST({m} AS DOUBLE) AS value FROM {report}" for m in measures]
+        parts.append(f"SELECT * FROM (WITH {report} AS ({sql}) {' UNION ALL '.join(rows)})")
+    return " UNION ALL ".join(parts)

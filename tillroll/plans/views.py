@@ -49,6 +49,11 @@ def top_customers_display(spark: SparkSession, folder: str) -> DataFrame:
     return views.display_top_customers(reports.top_customers(t.with_catalog, as_of=t.anchor, customers=t.customers_reread))
 
 
+def regional_analysis_display(spark: SparkSession, folder: str) -> DataFrame:
+    t = ShopTables(spark, folder)
+    return views.display_regions(reports.regional_analysis(t.enriched, t.customers_reread))
+
+
 def chart_series(spark: SparkSession, folder: str) -> DataFrame:
     orders = ShopTables(spark, folder).with_catalog
     return views.chart_series(reports.monthly_revenue(orders), reports.category_performance(orders))
