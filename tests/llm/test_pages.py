@@ -2,7 +2,7 @@ import base64
 import hashlib
 import uuid
 
-from tillroll.llm.extraction import main_text
+from tillroll.llm.extraction import learn_weights, main_text
 from tillroll.llm.warc import read_warc, write_warc
 
 #: Made-up payloads; some hold text that looks like a record of its own.
@@ -34,6 +34,17 @@ def test_records_with_very_long_urls_are_read_back(spark, tmp_path):
     assert found == dict(enumerate(urls))
 
 
+def test_pages_that_share_an_id_keep_their_payloads(spark, tmp_path):
+    pages = [(1, "same"), (2, "same"), (2, "own"), (2, "same"), (3, "own"), (None, "same")]
+    folder = f"{tmp_path}/{uuid.uuid4().hex}"
+    table = spark.createDataFrame([(i, None, p) for i, p in pages], "page_id long, url string, html string")
+    write_warc(table.coalesce(1), folder)
+    found = sorted((r.record_id or "", r.record_type, r.refers_to or "", r.payload_bytes) for r in read_warc(spark, f"{folder}/archives").collect())
+    assert [f for f in found if f[0]] == [
+        ("1", "response", "", 4), ("2", "response", "", 3), ("2", "revisit", "1", 4), ("2", "revisit", "1", 4), ("3", "revisit", "2", 3)
+    ]
+
+
 WEIGHTS = {"": 2.0, "nav": -3.0, "ul": -3.0, "li": -3.0, "a": -1.0, "div": -1.0, "p": -0.1, "h1": -0.1}
 PAGE = """<html><head><title>t</title><script>var a="<p>no</p>"</script></head><body><header>Site name</header>
 <nav><ul><li><a href="/">Home</a></ul></nav><div class="cookie-notice">We use cookies</div>
@@ -54,3 +65,24 @@ def test_a_long_menu_inside_an_article_does_not_split_it():
 def test_pages_without_text():
     assert [main_text(p, WEIGHTS) for p in (None, "", "<p></p>", "<!-- x", "<nav>a b</nav>")] == [""] * 5
     assert main_text("just <text", WEIGHTS) == "just <text"
+
+
+def test_articles_inside_sidebars_and_comments_stay_out():
+    words = "word " * 30
+    page = f"""<main><p>{words}</p></main><aside><article><h2>Teaser</h2><p>{words}</p></article><p>More</p></aside>
+<div class="comments"><article><p>{words}</p></article></div>"""
+    assert main_text(page, WEIGHTS) == words.strip()
+    assert main_text(f"<nav>Menu<article><p>{words}</p></article>", WEIGHTS) == words.strip()
+
+
+def test_names_that_deny_a_sidebar_mark_none():
+    words = "word " * 30
+    assert main_text(f'<div class="content no-sidebar"><p>{words}</p></div>', WEIGHTS) == words.strip()
+    assert main_text(f'<div class="sidebar no-border"><p>{words}</p></div>', WEIGHTS) == ""
+
+
+def test_weights_are_learned_from_odd_tables(spark):
+    rows = [(1, "<article><p>a b</p></article><ul><li>c</ul>"), (1, None), (None, "<article>"), (2, "")]
+    weights = learn_weights(spark.createDataFrame(rows, "page_id long, html string"))
+    assert weights["li"] < weights["p"] and weights[""] >= 1
+    assert learn_weights(spark.createDataFrame([], "page_id long, html string")) == {"": 1.0}

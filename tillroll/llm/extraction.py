@@ -33,7 +33,7 @@ PART = re.compile(
 ASIDE = {"nav", "footer", "aside", "form", "button", "select", "dialog", "menu"}
 #: Words in a class, id or role that mark an element as no article text.
 ASIDE_NAME = re.compile(
-    r"(?:class|id|role)\s*=\s*[\"']?[^\"'>]*?(?<![a-z])"
+    r"(?:class|id|role)\s*=\s*[\"']?[^\"'>]*?(?<![a-z])(?<!\bno-)(?<!\bhas-)(?<!\bwith-)(?<!\bwithout-)"
     r"(ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disclaimer|discussion|footer|gdpr|menu|modal|nav|navbar|navigation"
     r"|newsletter|notices?|popup|promo\w*|related|replies|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?![a-z])",
     re.IGNORECASE,
@@ -53,10 +53,17 @@ def parts(page: str) -> Iterator[tuple[str, str, bool]]:
     """Tags ``(name, "", in_article)`` and texts ``("", text, in_article)`` in page order.  An
     element that is no article text is a single tag, its name marked by ``SKIPPED``.
 
-    An element that is left open ends with the one around it at the latest, and an article
-    starts anew wherever it begins.
+    An article inside such an element, like a teaser in a sidebar, is left out with it.  If the
+    element is never closed, the article ends it.
     """
     aside, depth, article = "", 0, 0
+    ends: dict[str, int] = {}
+
+    def closes_after(name: str, place: int) -> bool:
+        if name not in ends:
+            ends[name] = max((m.start() for m in re.finditer(rf"</{re.escape(name)}\s*>", page, re.IGNORECASE)), default=-1)
+        return ends[name] >= place
+
     for match in PART.finditer(page):
         _, closing, name, attributes, text = match.groups()
         if text is not None:
@@ -66,7 +73,7 @@ def parts(page: str) -> Iterator[tuple[str, str, bool]]:
         if name is None:
             continue
         name = name.lower()
-        if name in ARTICLE and not ASIDE_NAME.search(attributes):
+        if name in ARTICLE and not ASIDE_NAME.search(attributes) and not (aside and closes_after(aside, match.end())):
             article = max(0, article + (-1 if closing else 1))
             aside, depth = "", 0
         elif aside:
@@ -107,9 +114,9 @@ def learn_weights(pages: DataFrame) -> dict[str, float]:
     def count(batch: pd.Series) -> pd.Series:
         return pd.Series([[{"name": n, "inside": i, "count": c} for (n, i), c in count_tags(p).items()] for p in batch], dtype=object)
 
-    sample = pages.join(F.broadcast(chosen), "page_id").select(count("html").alias("tags"))
+    sample = pages.join(F.broadcast(chosen), "page_id").select(count(F.coalesce("html", F.lit(""))).alias("tags"))
     tags = sample.select(F.inline("tags")).groupBy("name", "inside").agg(F.sum("count").alias("count"))
-    counts = {(r["name"], r["inside"]): r["count"] for r in tags.orderBy(F.desc("count")).limit(1000).collect()}
+    counts = {(r["name"], r["inside"]): r["count"] for r in tags.collect()}
     total = {side: sum(c for (_, s), c in counts.items() if s == side) + 1 for side in (True, False)}
     weights = {"": 1.0}
     for name in {n for n, _ in counts}:

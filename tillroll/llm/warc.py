@@ -41,11 +41,11 @@ def payload_digest(payload: Column) -> Column:
 
 
 def revisits(pages: DataFrame) -> DataFrame:
-    """``(page_id, refers_to)`` of pages whose payload a page with a smaller id has too."""
+    """``(page_id, digest, refers_to)`` of pages whose payload a page with a smaller id has too."""
     digests = pages.select("page_id", payload_digest(F.coalesce("html", F.lit(""))).alias("digest"))
     firsts = digests.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count(F.lit(1)).alias("copies"))
     copied = digests.join(firsts.where("copies > 1"), "digest").where("page_id > refers_to")
-    return copied.select("page_id", "refers_to").distinct()
+    return copied.select("page_id", "digest", "refers_to").distinct()
 
 
 def write_warc(pages: DataFrame, folder: str) -> None:
@@ -54,13 +54,13 @@ def write_warc(pages: DataFrame, folder: str) -> None:
 
     Of pages with equal payloads the one with the smallest id becomes a response and the others
     revisits without a payload that refer to it; rows that repeat the smallest id are responses
-    too.  A null payload is empty and a null url or id is left out of the header.
+    too.  Rows that share an id but not a payload each keep their own.  A null payload is empty and a null url or id is left out of the header.
     """
     spark = pages.sparkSession
     links = f"{folder}/revisits"
     revisits(pages).write.parquet(links)  # its measured size lets Spark choose the join below
     page = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
-    rows = page.join(spark.read.parquet(links), "page_id", "left")
+    rows = page.withColumn("digest", payload_digest(F.col("html"))).join(spark.read.parquet(links), ["page_id", "digest"], "left")
     revisit = F.col("refers_to").isNotNull()
     size = F.octet_length("html").cast("string")
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), size, F.lit(END))
@@ -79,7 +79,7 @@ def write_warc(pages: DataFrame, folder: str) -> None:
         named("WARC-Target-URI", url),
         F.when(revisit, named("WARC-Refers-To", F.concat(F.lit("<urn:page:"), F.col("refers_to").cast("string"), F.lit(">")))),
         F.when(revisit, named("WARC-Profile", PROFILE)),
-        named("WARC-Payload-Digest", F.concat(F.lit("sha1:"), payload_digest(F.col("html")))),
+        named("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("digest"))),
         named("Content-Type", "application/http; msgtype=response"),
         named("Content-Length", F.octet_length(block).cast("string")),
     )
