@@ -320,4 +320,4 @@ def report_restatement(spark: SparkSession, folder: str, closed_at: str = CLOSED
 
 _CLOSED = ", ".join(f"{t} AS (SELECT * FROM main.{t} WHERE loaded_at < TIMESTAMPTZ '{CLOSED_AT}')" for t in ("order_records", "customer_records"))
 REPORT_RESTATEMENT_SQL = f"""SELECT report, label, measure, a.value AS closed_value, b.value AS current_value
-FROM (WITH {_CLOSED} {core.report_figures_sql()}) a FULL JOIN ({core.report_figures_sql()}) b USING (report, label, measure)"""
+FROM (WITH {_CLOSED} {core.REPORT_FIGURES_SQL}) a FULL JOIN ({core.REPORT_FIGURES_SQL}) b USING (report, label, measure)"""

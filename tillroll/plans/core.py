@@ -273,11 +273,14 @@ FROM clean_orders o LEFT JOIN clean_customers c ON {q.tok('o.customer_id')} IS N
 )
 
 
-def report_figures_sql() -> str:
-    """SQL for every figure of the four reports in a row of its own."""
+def _report_figures() -> str:
     parts = []
     for report, (label, measures) in REPORT_FIGURES.items():
         sql = globals()[f"{report.upper()}_SQL"]
         rows = [f"SELECT '{report}' AS report, {label} AS label, '{m}' AS measure, CAST({m} AS DOUBLE) AS value FROM {report}" for m in measures]
         parts.append(f"SELECT * FROM (WITH {report} AS ({sql}) {' UNION ALL '.join(rows)})")
     return " UNION ALL ".join(parts)
+
+
+#: Every figure of the four reports in a row of its own.
+REPORT_FIGURES_SQL = _report_figures()
