@@ -1,8 +1,8 @@
 """Benchmark decontamination: finds benchmark items, or near copies of them, inside documents.
 
 Windows as long as an item slide over a document.  Each gets a 64-bit similarity fingerprint
-of its words; an index over the fingerprints' bytes returns every item of that length within
-a fixed number of differing bits; and the weighted similarity of five-word shingles decides.
+of its words; an index over blocks of the fingerprints looks up every item of that length
+within a fixed number of differing bits; and the weighted similarity of five-word shingles decides.
 """
 
 from __future__ import annotations
@@ -21,18 +21,33 @@ from tillroll.session import materialize
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-#: Fingerprints within this many bits have a byte that differs in two bits at most, as 24
-#: differing bits are needed to put three in each of the eight bytes.  Windows of similarity
-#: 0.8 share nearly all their words and differ in about 5 to 10 bits.
-RADIUS = 23
-BITS_IN_A_BYTE = 2
+#: Fingerprints within this many bits have one of four 16-bit blocks that differs in three bits
+#: at most, as 16 differing bits are needed to put four in each.  Windows of similarity 0.8 share
+#: nearly all their words and differ in about 5 to 10 bits.
+RADIUS = 15
+BLOCKS, BLOCK_BITS = 4, 16
 
 #: Items searched for together; their index takes about 10 MB in a task.
 ITEMS_AT_ONCE = 5000
 _TABLE_BITS = np.uint64(22)
 
-_BYTES = np.arange(256, dtype=np.uint8)
-_CLOSE_BYTES = np.bitwise_count(_BYTES[:, None] ^ _BYTES) <= BITS_IN_A_BYTE
+
+def _flips(most: int) -> np.ndarray:
+    """Every block with at most ``most`` bits set."""
+    blocks = np.arange(1 << BLOCK_BITS, dtype=np.uint32)
+    return blocks[np.bitwise_count(blocks) <= most]
+
+
+#: Of the three bits in which blocks may differ, one is tried when indexing and two when searching.
+_INDEXED, _SEARCHED = _flips(1), _flips(2)
+
+
+def _block_keys(prints: np.ndarray, flips: np.ndarray) -> np.ndarray:
+    """Keys of each fingerprint's blocks with every one of ``flips`` applied, one row for each
+    fingerprint."""
+    blocks = np.ascontiguousarray(prints).view(np.uint16).astype(np.uint32)
+    places = np.arange(BLOCKS, dtype=np.uint32) << np.uint32(BLOCK_BITS)
+    return ((blocks[:, :, None] ^ flips) | places[:, None]).reshape(len(prints), -1)
 
 
 def fingerprints(hashes: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
@@ -54,15 +69,19 @@ class SizedItems:
         self.ids = [item for item, _ in items]
         self.units = [numbered_copies(shingles(hashes, SHINGLE_WORDS)) for _, hashes in items]
         self.prints = np.concatenate([fingerprints(h, np.zeros(1, int), width) for _, h in items])
-        #: For each byte of a fingerprint and each value: the items whose byte is close to it.
-        self.close = [_CLOSE_BYTES[:, self.prints[:, k]] for k in range(8)]
+        keys = _block_keys(self.prints, _INDEXED)
+        order = np.argsort(keys, axis=None, kind="stable")
+        self.keys, self.owners = keys.reshape(-1)[order], order // keys.shape[1]
 
     def within_radius(self, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of a window and an item whose fingerprints differ in ``RADIUS`` bits at most."""
-        found = np.zeros((len(prints), len(self.ids)), bool)
-        for k, close in enumerate(self.close):
-            found |= close[prints[:, k]]
-        windows, items = np.nonzero(found)
+        wanted = _block_keys(prints, _SEARCHED)
+        first = np.searchsorted(self.keys, wanted)
+        counts = np.searchsorted(self.keys, wanted, "right") - first
+        windows = np.repeat(np.arange(len(prints)), counts.sum(axis=1))
+        first, counts = first[counts > 0], counts[counts > 0]
+        places = np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        windows, items = np.divmod(np.unique(windows * len(self.ids) + self.owners[places]), len(self.ids))
         near = np.bitwise_count(prints[windows] ^ self.prints[items]).sum(1) <= RADIUS
         return windows[near], items[near]
 
@@ -72,10 +91,14 @@ class ItemIndex:
 
     def __init__(self, items: list[tuple[int, str]]):
         sized: dict[int, list[tuple[int, np.ndarray]]] = defaultdict(list)
+        #: Items too short for a shingle, by their words.
+        self.short: dict[bytes, list[int]] = defaultdict(list)
         for item, text in items:
             hashes = word_hashes(WORD.findall(text.lower()))
             if len(hashes) >= SHINGLE_WORDS:
                 sized[len(hashes)].append((item, hashes))
+            elif len(hashes):
+                self.short[hashes.tobytes()].append(item)
         self.sizes = [SizedItems(width, group) for width, group in sorted(sized.items())]
         known = [shingles(hashes, SHINGLE_WORDS) for group in sized.values() for _, hashes in group]
         self.known = np.unique(np.concatenate(known)) if known else np.empty(0, np.uint64)
@@ -89,7 +112,10 @@ class ItemIndex:
         A window can only reach the similarity if that share of its shingles occurs in some
         item, so others are passed over unseen.
         """
-        if len(hashes) < SHINGLE_WORDS or not len(self.known):
+        if len(hashes) < SHINGLE_WORDS:
+            same = self.short.get(hashes.tobytes(), [])
+            return [{"item_id": item, "start": 0, "words": len(hashes), "similarity": 1.0} for item in same]
+        if not len(self.known):
             return []
         runs = shingles(hashes, SHINGLE_WORDS)
         hits = self.table[runs >> (np.uint64(64) - _TABLE_BITS)]
@@ -148,7 +174,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     that it holds with a similarity of 0.8 or more.
 
     Letter case and punctuation do not count.  Items of fewer than five words are ordinary
-    phrases and are not searched for.  Null and empty texts hold nothing; repeated rows give
+    phrases inside a longer text, so only documents of just these words hold them.  Of equally
+    similar windows the first counts.  Null and empty texts hold nothing; repeated rows give
     repeated results; without items the result is empty.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
