@@ -1,6 +1,6 @@
 import itertools
 
-from tillroll.llm.toxicity import LexiconAutomaton, learn_lexicon, quotation
+from tillroll.llm.toxicity import LexiconAutomaton, TermCounter, fit_toxicity_model, learn_lexicon, quotation, toxicity_score
 
 
 def one_edit_apart(a, b):
@@ -41,3 +41,21 @@ def test_rare_terms_are_learned_however_many_toxic_texts_there_are(spark):
     terms = learn_lexicon(spark.createDataFrame(rows, "doc_id long, label int, text string").coalesce(2))
     assert set(insults) <= set(terms)
     assert "onlycopied" not in terms
+
+
+def test_words_with_combining_marks_are_learned_and_matched(spark):
+    """Made-up Hindi texts; the one with the invented insult is labelled toxic."""
+    names = ["राम", "सीता", "मोहन", "गीता", "किताब", "पानी", "घर", "सड़क", "बाज़ार", "स्कूल"]
+    toxic = [f"{a} झिंगूड़ी {b} है" for a in names for b in names]
+    clean = [f"{a} और {b} है" for a in names for b in names]
+    rows = [(i, int(i < len(toxic)), t) for i, t in enumerate([*toxic, *clean])]
+    sample = spark.createDataFrame(rows, "doc_id long, label int, text string").coalesce(2)
+    assert "झिंगूड़ी" in learn_lexicon(sample)
+    scored = sample.select("label", toxicity_score(sample["text"], fit_toxicity_model(sample)).alias("score")).collect()
+    assert min(r.score for r in scored if r.label) > 0.5 > max(r.score for r in scored if not r.label)
+
+
+def test_odd_texts_measure_as_free_of_terms():
+    counter = TermCounter(["rude*"])
+    assert counter.of(None) == counter.of("") == counter.of("!?") == [0.0] * 4
+    assert counter.of("word " * 200_000) == [0.0] * 4

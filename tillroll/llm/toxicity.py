@@ -9,20 +9,22 @@ quotation or a report from abuse.
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.words import WORD, WordTable
+from tillroll.llm.words import WordTable
+
+#: Letters, digits and the marks that belong to them, as in Hindi, Arabic or Thai.
+WORD_PATTERN = r"[\p{L}\p{M}\p{N}_]+"
+WORD = regex.compile(WORD_PATTERN)
 
 #: Labelled documents that lexicon and weights are learned from at most.
 TRAINING_DOCUMENTS = 12_000
-#: Terms kept at most, those seen after the most different words first.
-MOST_TERMS = 2000
 SHORTEST_TERM = 4
 #: Lengths of the stems that stand for all words beginning with them, and their mark.
 STEMS = (4, 5, 6)
@@ -40,7 +42,7 @@ MISSPELLED_FROM = 5
 CONTEXT = 80
 QUOTE_MARKS = "\"“”„«»"
 #: Words that report what others said, in English, German, French and Spanish.
-REPORTING = re.compile(
+REPORTING = regex.compile(
     r"\b(said|says|called|wrote|quoted?|slur|word|sagte|nannte|schrieb|zitat|wort|dit|appelé|écrit|mot|dijo|llamó|escribió|palabra)\b"
 )
 
@@ -158,8 +160,9 @@ class ToxicityModel:
 
 
 def learn_lexicon(sample: DataFrame) -> list[str]:
-    """Words and stems that mark toxic documents in ``(doc_id, label, text)`` rows."""
-    found = F.regexp_extract_all(F.lower("text"), F.lit(r"(?U)\w+"), F.lit(0))
+    """Words and stems that mark toxic documents in ``(doc_id, label, text)`` rows; their number
+    is bounded by the sample's size."""
+    found = F.regexp_extract_all(F.lower("text"), F.lit(WORD_PATTERN), F.lit(0))
     after = F.arrays_zip(F.col("words").alias("word"), F.array_prepend("words", "").alias("before"))
     pairs = sample.select("label", F.xxhash64("text").alias("copy"), found.alias("words")).select("label", "copy", F.inline(after))
     stems = [F.when(F.length("word") > n, F.concat(F.substring("word", 1, n), F.lit(STEM))) for n in STEMS]
@@ -172,7 +175,7 @@ def learn_lexicon(sample: DataFrame) -> list[str]:
     lift = F.col("toxic") / max(total[0], 1) / ((F.col("clean") + 0.5) / max(total[1], 1))
     common = (F.col("contexts") >= FEWEST_CONTEXTS) & (F.col("texts") >= FEWEST_TEXTS)
     kept = terms.where(common & (lift >= LEAST_LIFT))
-    return [r.term for r in kept.orderBy(F.desc("contexts"), "term").limit(MOST_TERMS).collect()]
+    return [r.term for r in kept.select("term").orderBy("term").collect()]
 
 
 def fit_toxicity_model(sample: DataFrame) -> ToxicityModel:
