@@ -1,6 +1,8 @@
 import random
 
-from tillroll.llm.near_duplicates import SIMILARITY, ShingleSets, first_of_each_class, near_duplicate_classes
+import numpy as np
+
+from tillroll.llm.near_duplicates import SIMILARITY, ShingleSets, first_of_each_class, near_duplicate_classes, parities
 
 
 def made_up(rng, words):
@@ -50,6 +52,31 @@ def test_pairs_are_found_among_many_texts_that_are_nearly_similar(documents):
     assert found == expected
 
 
+def crowd_with_partners(rng, count):
+    """Made-up texts: ``count`` that are too far apart to be copies of each other, and for each
+    one that is barely its copy."""
+    base = made_up(rng, 300)
+    variants = [edited(rng, base, 4) for _ in range(count)]
+    return [" ".join(v) for v in variants] + [" ".join(edited(rng, v, 6)) for v in variants]
+
+
+def test_no_partner_is_lost_in_a_crowd_of_texts_that_are_nearly_similar(documents):
+    texts = crowd_with_partners(random.Random(8), 200)
+    found = {r.doc_id: r.class_id for r in near_duplicate_classes(documents(texts)).collect()}
+    assert found == brute_force_classes(texts)
+
+
+def test_texts_differ_in_at_least_as_many_units_as_parities():
+    rng = random.Random(9)
+    sets = ShingleSets()
+    for length in (3, 40, 900, 5000):
+        words = made_up(rng, length)
+        a, b = (sets.of(" ".join(w))[1] for w in (words, edited(rng, words, length // 20)))
+        cells = np.bitwise_count((parities(a) ^ parities(b)).view(np.uint64)).sum()
+        assert cells <= len(set(a.tolist()) ^ set(b.tolist()))
+        assert (cells > 0) == (set(a.tolist()) != set(b.tolist()))
+
+
 def test_one_row_of_each_class_stays(documents):
     docs = documents(["a b c d e f"] * 3 + [None, "x y z", "x y z"], [7, 7, None, None, 3, 4])
     kept = first_of_each_class(docs)
