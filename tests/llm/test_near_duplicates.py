@@ -66,6 +66,12 @@ def test_no_partner_is_lost_in_a_crowd_of_texts_that_are_nearly_similar(document
     assert found == brute_force_classes(texts)
 
 
+def test_one_text_of_each_pair_stays_of_a_crowd(documents):
+    texts = crowd_with_partners(random.Random(10), 150)
+    kept = {r.doc_id for r in first_of_each_class(documents(texts)).select("doc_id").collect()}
+    assert kept == set(brute_force_classes(texts).values())
+
+
 def test_texts_differ_in_at_least_as_many_units_as_parities():
     rng = random.Random(9)
     sets = ShingleSets()
