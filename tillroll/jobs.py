@@ -55,6 +55,13 @@ def build_reports(enriched: DataFrame, customers: DataFrame) -> dict[str, DataFr
     }
 
 
+def reports_from_clean(orders: DataFrame, customers: DataFrame, catalog: DataFrame) -> dict[str, DataFrame]:
+    """The four reports from clean orders and customers, which are cleaned and joined only once."""
+    known = materialize(customers)
+    enriched = materialize(joins.enrich_orders(orders, known, catalog).select(*_REPORT_COLUMNS))
+    return build_reports(enriched, joins.reread(known))
+
+
 def run_analysis(
     spark: SparkSession, clean_store_root: str, catalog: DataFrame, report_store_root: str
 ) -> DataFrame:
@@ -147,9 +154,7 @@ def report_restatement(orders: DataFrame, customers: DataFrame, catalog: DataFra
     """
 
     def figures(before: Column, value: str) -> DataFrame:
-        known = materialize(clean_customers(customers.where(before)))
-        enriched = joins.enrich_orders(clean_orders(orders.where(before)), known, catalog)
-        built = build_reports(materialize(enriched.select(*_REPORT_COLUMNS)), joins.reread(known))
+        built = reports_from_clean(clean_orders(orders.where(before)), clean_customers(customers.where(before)), catalog)
         rows = reduce(DataFrame.unionByName, [report_figures(n, df) for n, df in built.items()])
         return rows.withColumnRenamed("value", value)
 

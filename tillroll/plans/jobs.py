@@ -53,7 +53,7 @@ UNION ALL SELECT 'regional_analysis', (SELECT count(*) FROM (SELECT region FROM
 
 def _report_frames(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     t = ShopTables(spark, folder)
-    return jobs.build_reports(t.enriched, t.customers_reread)
+    return jobs.reports_from_clean(t.clean_orders, t.clean_customers, t.catalog)
 
 
 def report_export_csv(spark: SparkSession, folder: str) -> DataFrame:
