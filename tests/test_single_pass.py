@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 
+from tillroll.plans import learning
 from tillroll.plans.inputs import ShopTables
 from tillroll.jobs import reports_from_clean
 
@@ -36,3 +37,9 @@ def test_reports_share_one_cleaning(spark, shop):
     reports = reports_from_clean(t.clean_orders, t.clean_customers, t.catalog)
     assert {name: df.inputFiles() for name, df in reports.items()} == dict.fromkeys(reports, [])
     assert sum(r.total_revenue for r in reports["monthly_revenue"].collect()) == sum(10 + n for n in range(60))
+
+
+def test_forecast_reads_monthly_revenue_once(spark, shop):
+    forecast = learning.revenue_forecast(spark, shop)
+    assert forecast.inputFiles() == []
+    assert forecast.count() == 9
