@@ -43,3 +43,9 @@ def test_forecast_reads_monthly_revenue_once(spark, shop):
     forecast = learning.revenue_forecast(spark, shop)
     assert forecast.inputFiles() == []
     assert forecast.count() == 9
+
+
+def test_segments_read_orders_once(spark, shop):
+    segments = learning.customer_segments(spark, shop)
+    assert segments.inputFiles() == []
+    assert segments.count() == 12
