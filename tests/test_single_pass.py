@@ -49,3 +49,9 @@ def test_segments_read_orders_once(spark, shop):
     segments = learning.customer_segments(spark, shop)
     assert segments.inputFiles() == []
     assert segments.count() == 12
+
+
+def test_churn_scores_read_orders_once(spark, shop):
+    scores = learning.churn_prediction(spark, shop)
+    assert scores.inputFiles() == []
+    assert scores.count() == 12
