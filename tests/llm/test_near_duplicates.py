@@ -3,6 +3,7 @@ import random
 import numpy as np
 
 from tillroll.llm.near_duplicates import SIMILARITY, ShingleSets, first_of_each_class, near_duplicate_classes, parities
+from tillroll.operators.components import connected_components
 
 
 def made_up(rng, words):
@@ -93,3 +94,17 @@ def test_one_row_of_each_class_stays(documents):
     ]
     assert kept.count() == 3
     assert near_duplicate_classes(documents([])).count() == 0
+
+
+def test_links_are_worked_out_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    links = spark.range(1, 100).selectExpr("id AS a", "id - id % 10 AS b").mapInArrow(counted, "a long, b long")
+    found = {r.node: r.component for r in connected_components(links).collect()}
+    assert found == {n: n - n % 10 for n in range(100)}
+    assert read.value == 99
