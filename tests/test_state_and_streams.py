@@ -52,6 +52,24 @@ def test_order_state_merge_is_idempotent(spark, odd_dir):
     assert_same_rows(rows_of(split), rows_of(full))
 
 
+def test_order_state_merge_rewrites_nothing_without_new_lines(spark):
+    from tests.sample import ORDER_SCHEMA
+    from tillroll.sources.tables import TableStore
+
+    # Made-up lines: order 1 is loaded twice from one line, then changes its status.
+    def line(order, status, file):
+        return (order, "7", "Lamp", "12.50", "2024-05-01", status, file, 2, datetime.datetime(2024, 5, 2))
+
+    root = _store("unchanged")
+    first = spark.createDataFrame([line("1", "pending", "a.csv"), line("1", "pending", "a.csv"), line("2", "done", "b.csv")], ORDER_SCHEMA)
+    jobs.merge_order_state(spark, first, root)
+    jobs.merge_order_state(spark, first, root)
+    assert len(TableStore(spark, root).committed()) == 1
+    late = spark.createDataFrame([line("1", "done", "c.csv")], ORDER_SCHEMA)
+    merged = jobs.merge_order_state(spark, first.unionByName(late), root)
+    assert sorted((r.order_id, r.status, r.amount, r.versions) for r in merged.collect()) == [("1", "completed", 12.5, 3), ("2", "completed", 12.5, 1)]
+
+
 def test_customer_history_merge_matches_full_history(spark, odd_dir):
     t = ShopTables(spark, odd_dir)
     first, second = _halves(t.customers, "loaded_at")

@@ -202,9 +202,10 @@ def merge_order_state(spark: SparkSession, lines: DataFrame, store_root: str) ->
     before change nothing.  Returns the table after the merge."""
     store = TableStore(spark, store_root)
     current = store.read("current") if store.current() else None
-    merged_lines = store.read_all("merged_lines")
-    new_current, delta = state.merge_current_orders(current, merged_lines, lines)
-    store.commit({"current": new_current, "merged_lines": delta})
+    found = state.new_order_lines(lines, store.read_all("merged_lines"))
+    if found:
+        new, keys = found
+        store.commit({"current": state.merge_current_orders(current, new), "merged_lines": keys})
     return store.read("current").select(*state.CURRENT_ORDER_COLUMNS)
 
 

@@ -34,58 +34,55 @@ def _load_key() -> Column:
 CURRENT_ORDER_COLUMNS = ("order_id", "customer_id", "product", "amount", "order_date", "status", "loaded_at", "versions")
 
 
-def order_lines(lines: DataFrame) -> DataFrame:
-    """Distinct order lines with an order id and their number of copies (``_copies``)."""
-    keyed = lines.where(F.col("order_id").isNotNull())
-    values = [c for c in ("order_id", "customer_id", "product", "amount", "order_date", "status", "loaded_at")]
-    return keyed.groupBy(*LINE_KEY).agg(*[F.max(c).alias(c) for c in values], F.count(F.lit(1)).alias("_copies"))
+#: Most new lines whose keys are sent to every task.
+MOST_SENT_LINES = 200_000
 
 
-def merge_current_orders(current: DataFrame | None, merged_lines: DataFrame | None, lines: DataFrame):
-    """Merge landing lines into the current-orders state.
+def new_order_lines(lines: DataFrame, merged_lines: DataFrame | None) -> tuple[DataFrame, DataFrame] | None:
+    """``(new, keys)``: the lines with an order id that were not merged before and their keys, or
+    None where there are none.
+
+    ``merged_lines`` holds the keys of every line merged so far.  Keys alone are compared, so that
+    lines merged before are never moved whole.
+    """
+    lines = lines.where(F.col("order_id").isNotNull())
+    if merged_lines is None:
+        return lines, lines.select(*LINE_KEY)
+    other = ("_file", "_line")
+    same = [F.col(k).eqNullSafe(F.col(o)) for k, o in zip(LINE_KEY, other)]
+    # Small files may hold the keys of very many lines, so they are not sent to every task.
+    merged = merged_lines.select(*LINE_KEY).toDF(*other).hint("merge")
+    keys = materialize(lines.select(*LINE_KEY).join(merged, same, "left_anti"))
+    found = keys.count()
+    if not found:
+        return None
+    wanted = keys.toDF(*other)
+    return lines.join(F.broadcast(wanted) if found <= MOST_SENT_LINES else wanted, same, "left_semi"), keys
+
+
+def merge_current_orders(current: DataFrame | None, new: DataFrame) -> DataFrame:
+    """The current-orders state after merging the lines ``new``, none of which was merged before.
 
     ``current`` holds one row per order id with its latest line's values, that line's
-    key and ``versions``; ``merged_lines`` holds the keys of every line merged so far.
-    Returns ``(current, merged_lines_delta)``: the new state and the keys newly merged.
-    Lines whose key was merged before change nothing.
+    key and ``versions``.  Lines are parsed first and move once, with the state's rows.
     """
-    distinct = order_lines(lines)
-    if merged_lines is not None:
-        distinct = distinct.join(merged_lines, list(LINE_KEY), "left_anti")
-    latest = F.row_number().over(Window.partitionBy("order_id").orderBy(_load_key().desc()))
-    counted = F.sum("_copies").over(Window.partitionBy("order_id"))
-    fresh = (
-        distinct.withColumn("_r", latest)
-        .withColumn("versions", counted)
-        .where(F.col("_r") == 1)
-        .select(
-            "order_id",
-            "customer_id",
-            "product",
-            parse_amount("amount").alias("amount"),
-            parse_order_date("order_date").alias("order_date"),
-            normalize_status("status").alias("status"),
-            "loaded_at",
-            "versions",
-            *LINE_KEY,
-        )
-    )
-    delta = distinct.select(*LINE_KEY)
-    if current is None:
-        return fresh, delta
-    # Only orders with new lines are re-ranked; the others pass through unchanged.
-    touched = fresh.select("order_id")
-    untouched = current.join(touched, "order_id", "left_anti")
-    replay = current.join(touched, "order_id", "left_semi").unionByName(fresh)
-    w = Window.partitionBy("order_id")
-    merged = (
-        replay.withColumn("_total", F.sum("versions").over(w))
-        .withColumn("_r", F.row_number().over(w.orderBy(_load_key().desc())))
-        .where(F.col("_r") == 1)
-        .withColumn("versions", F.col("_total"))
-        .drop("_r", "_total")
+    rows = new.select(
+        "order_id",
+        "customer_id",
+        "product",
+        parse_amount("amount").alias("amount"),
+        parse_order_date("order_date").alias("order_date"),
+        normalize_status("status").alias("status"),
+        "loaded_at",
+        F.lit(1).cast("long").alias("versions"),
+        *LINE_KEY,
     )
-    return untouched.unionByName(merged), delta
+    if current is not None:
+        rows = current.unionByName(rows)
+    latest_first = Window.partitionBy("order_id").orderBy(_load_key().desc())
+    whole = latest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = rows.withColumn("_r", F.row_number().over(latest_first)).withColumn("versions", F.sum("versions").over(whole))
+    return ranked.where(F.col("_r") == 1).drop("_r")
 
 
 # ---------------------------------------------------------------------------------------
