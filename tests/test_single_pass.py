@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 
+from tillroll.functions.numbers import parse_amount
 from tillroll.plans import learning
 from tillroll.plans.inputs import ShopTables
 from tillroll.jobs import reports_from_clean
@@ -55,3 +56,14 @@ def test_churn_scores_read_orders_once(spark, shop):
     scores = learning.churn_prediction(spark, shop)
     assert scores.inputFiles() == []
     assert scores.count() == 12
+
+
+def _plan(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_amounts_are_parsed_once(spark):
+    texts = ["12.50", "\u00a0-3e1\n", "1e999", "-1e999", "NaN", "12d", "1 2", "-0.0", None]
+    amounts = spark.createDataFrame([(t,) for t in texts], "amount string").select(parse_amount("amount").alias("parsed"))
+    assert [r.parsed for r in amounts.collect()] == [12.5, -30.0, None, None, None, None, None, 0.0, None]
+    assert _plan(amounts).lower().count("try_cast") == 1
