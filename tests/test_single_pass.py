@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from tillroll.functions.numbers import parse_amount
+from tillroll.operators.quality import split_order_lines
 from tillroll.plans import learning
 from tillroll.plans.inputs import ShopTables
 from tillroll.jobs import reports_from_clean
@@ -67,3 +68,9 @@ def test_amounts_are_parsed_once(spark):
     amounts = spark.createDataFrame([(t,) for t in texts], "amount string").select(parse_amount("amount").alias("parsed"))
     assert [r.parsed for r in amounts.collect()] == [12.5, -30.0, None, None, None, None, None, 0.0, None]
     assert _plan(amounts).lower().count("try_cast") == 1
+
+
+def test_reasons_are_listed_for_failing_lines_only(spark, shop):
+    failed, passed = split_order_lines(ShopTables(spark, shop).orders)
+    assert "bad_amount" in _plan(failed) and "bad_amount" not in _plan(passed)
+    assert (failed.count(), passed.count()) == (0, 60)

@@ -7,6 +7,7 @@ collects rows to the driver.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -252,27 +253,33 @@ QUARANTINE_CHECKS = (
 )
 
 
-def order_checks(orders: DataFrame) -> DataFrame:
-    """Order lines with ``reasons``: the names of the failed checks, in check order."""
-    tests = {
+def _order_tests() -> dict[str, Column]:
+    """Per check whether a line fails it; never null."""
+    return {
         "missing_order_id": F.col("order_id").isNull(),
         "missing_customer": F.col("customer_id").isNull() | is_blank("customer_id"),
         "missing_product": F.col("product").isNull(),
         "bad_amount": parse_amount("amount").isNull(),
         "bad_date": parse_order_date("order_date").isNull(),
         "unknown_status": ~is_known_status("status"),
-        "header_line": is_header_line(ORDER_COLUMNS),
+        "header_line": F.coalesce(is_header_line(ORDER_COLUMNS), F.lit(False)),
     }
+
+
+def order_checks(orders: DataFrame) -> DataFrame:
+    """Order lines with ``reasons``: the names of the failed checks, in check order."""
+    tests = _order_tests()
     reasons = F.array_compact(F.array(*[F.when(tests[n], F.lit(n)) for n in QUARANTINE_CHECKS]))
     return orders.withColumn("reasons", reasons)
 
 
 def split_order_lines(orders: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(quarantined, passed)``: lines failing any check, and the rest without ``reasons``."""
-    checked = order_checks(orders)
-    failed = checked.where(F.size("reasons") > 0)
-    passed = checked.where(F.size("reasons") == 0).drop("reasons")
-    return failed, passed
+    """``(quarantined, passed)``: lines failing any check, with ``reasons``, and the rest.
+
+    Reasons are only listed for lines that fail, as making lists costs more than the checks.
+    """
+    fails = reduce(Column.__or__, _order_tests().values())
+    return order_checks(orders.where(fails)), orders.where(~fails)
 
 
 def duplicate_customer_report(customers: DataFrame) -> DataFrame:
